@@ -31,3 +31,25 @@ def days_after(value, days: int) -> Column:
 def floor_minutes(col: Column, minutes: int) -> Column:
     """Floor a timestamp to a ``minutes`` boundary counted from midnight."""
     return F.window(col, f"{int(minutes)} minutes").start.cast("timestamp_ntz")
+
+
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def epoch_micros(col: Column) -> Column:
+    """Microseconds since 1970-01-01 of a ``timestamp_ntz``, independent of the session time zone."""
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), col)
+
+
+def epoch_hours(col: Column) -> Column:
+    return F.timestamp_diff("HOUR", F.expr(_EPOCH), col)
+
+
+def ntz_to_instant(col: Column) -> Column:
+    """Read a UTC wall time as an instant (``timestamp``), whatever the session time zone."""
+    return F.timestamp_micros(epoch_micros(col))
+
+
+def instant_to_ntz(col: Column) -> Column:
+    """The UTC wall time of an instant, as ``timestamp_ntz``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col), F.expr(_EPOCH))
