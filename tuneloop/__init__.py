@@ -8,3 +8,17 @@ driver.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value():
+    """Pickle this package's functions by value, so Python workers need no install of it."""
+    try:
+        import sys
+
+        from pyspark import cloudpickle
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except (ImportError, ValueError):
+        pass
+
+
+_ship_by_value()

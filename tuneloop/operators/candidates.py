@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneloop.functions.text import index_name, quote_name
-EMPTY_NAMES = F.array().cast("array<string>")
+from tuneloop.session import checkpointed
+def empty_names():
+    return F.array().cast("array<string>")
 
 
 def key_names(keys):
@@ -27,7 +29,7 @@ def ascending_keys(names):
 
 def clean_includes(includes, keys):
     """Distinct includes without key names, sorted by code point."""
-    return F.array_sort(F.array_except(F.coalesce(includes, EMPTY_NAMES), key_names(keys)))
+    return F.array_sort(F.array_except(F.coalesce(includes, empty_names()), key_names(keys)))
 
 
 def _finish(df: DataFrame) -> DataFrame:
@@ -52,10 +54,10 @@ def candidates_from_hints(hints: DataFrame) -> DataFrame:
     The hint's own impact estimate is not used as a score.
     """
     h = latest_hints(hints)
-    names = F.array_distinct(F.concat(F.coalesce("equality_cols", EMPTY_NAMES),
-                                      F.slice(F.coalesce("range_cols", EMPTY_NAMES), 1, 1)))
-    rest = F.concat(F.slice(F.coalesce("range_cols", EMPTY_NAMES), 2, 1_000_000),
-                    F.coalesce("include_cols", EMPTY_NAMES))
+    names = F.array_distinct(F.concat(F.coalesce("equality_cols", empty_names()),
+                                      F.slice(F.coalesce("range_cols", empty_names()), 1, 1)))
+    rest = F.concat(F.slice(F.coalesce("range_cols", empty_names()), 2, 1_000_000),
+                    F.coalesce("include_cols", empty_names()))
     c = (h.select("database_id", "table_name", ascending_keys(names).alias("key_cols"),
                   rest.alias("includes"), F.concat(F.lit("hint:"), F.col("hint_id").cast("string")).alias("origin"))
          .filter(F.size("key_cols") > 0)
@@ -76,19 +78,19 @@ def query_index_shape(access: DataFrame, primary_cols: DataFrame) -> DataFrame:
     tail = F.coalesce(F.get(F.col("range_cols"), 0), F.get(sort_names, 0))
     tail_desc = F.coalesce(F.array_contains(
         F.transform(F.filter("sort_keys", lambda k: k["descending"]), lambda k: k["name"]), tail), F.lit(False))
-    eq = F.coalesce("equality_cols", EMPTY_NAMES)
+    eq = F.coalesce("equality_cols", empty_names())
     eq_keys = F.transform(F.filter(eq, lambda n: n != F.coalesce(tail, F.lit(""))),
                           lambda n: F.struct(n.alias("name"), F.lit(False).alias("descending")))
     tail_key = F.when(tail.isNull(), F.array()).otherwise(
         F.array(F.struct(tail.alias("name"), tail_desc.alias("descending"))))
     keys = F.concat(F.array_distinct(eq_keys), tail_key)
-    needed = F.concat(F.coalesce("output_cols", EMPTY_NAMES), F.coalesce("range_cols", EMPTY_NAMES), sort_names)
+    needed = F.concat(F.coalesce("output_cols", empty_names()), F.coalesce("range_cols", empty_names()), sort_names)
     shaped = (access.filter(F.col("supported") & F.col("kind").isin("select", "update", "delete"))
               .join(primary_cols, ["database_id", "table_name"], "left")
               .withColumn("key_cols", keys)
               .withColumn("includes", F.array_except(
                   F.array_except(needed, key_names(F.col("key_cols"))),
-                  F.coalesce("primary_cols", EMPTY_NAMES))))
+                  F.coalesce("primary_cols", empty_names()))))
     return shaped.filter(F.size("key_cols") > 0)
 
 
@@ -128,7 +130,7 @@ def merge_equal_keys(candidates: DataFrame) -> DataFrame:
                   .groupBy("database_id", "table_name", "_names")
                   .agg(F.array_sort(F.collect_list(F.struct("_pos", "_desc"))).alias("_dirs")))
     merged = (c.groupBy("database_id", "table_name", "_names")
-              .agg(F.array_distinct(F.flatten(F.collect_list(F.coalesce("includes", EMPTY_NAMES)))).alias("includes"),
+              .agg(F.array_distinct(F.flatten(F.collect_list(F.coalesce("includes", empty_names())))).alias("includes"),
                    F.array_distinct(F.flatten(F.collect_list("origins"))).alias("origins")))
     return (merged.join(directions, ["database_id", "table_name", "_names"])
             .withColumn("key_cols", F.zip_with("_names", "_dirs", lambda n, d: F.struct(
@@ -163,8 +165,12 @@ def dedupe_candidates(candidates: DataFrame, index_catalog: DataFrame) -> DataFr
     3. A candidate is dropped when an existing index of the table starts with
        its keys (names and directions) and, with the primary index, holds all
        its includes.
+
+    The merged and the folded sets are checkpointed: each is read several
+    times by the self-joins that follow.
     """
-    merged = merge_equal_keys(candidates).withColumn("index_name", index_name(F.col("table_name"), F.col("key_cols")))
+    merged = checkpointed(merge_equal_keys(candidates)
+                          .withColumn("index_name", index_name(F.col("table_name"), F.col("key_cols"))))
     extended = _extensions(merged.select("database_id", "table_name", "_names"), _as_extension(merged))
     has_ext = extended.select("database_id", "table_name", "_names").distinct()
     survivors = merged.join(has_ext, ["database_id", "table_name", "_names"], "left_anti")
@@ -177,9 +183,9 @@ def dedupe_candidates(candidates: DataFrame, index_catalog: DataFrame) -> DataFr
               .agg(F.flatten(F.collect_list("includes")).alias("_fincl"),
                    F.flatten(F.collect_list("origins")).alias("_forig")))
     united = (survivors.join(folded, ["database_id", "table_name", "_names"], "left")
-              .withColumn("includes", F.concat("includes", F.coalesce("_fincl", EMPTY_NAMES)))
-              .withColumn("origins", F.concat("origins", F.coalesce("_forig", EMPTY_NAMES))))
-    united = _finish(united)
+              .withColumn("includes", F.concat("includes", F.coalesce("_fincl", empty_names())))
+              .withColumn("origins", F.concat("origins", F.coalesce("_forig", empty_names()))))
+    united = checkpointed(_finish(united))
     return united.join(covered_by_existing(united, index_catalog),
                        ["database_id", "table_name", "key_cols"], "left_anti")
 
@@ -191,8 +197,8 @@ def covered_by_existing(candidates: DataFrame, index_catalog: DataFrame) -> Data
           .agg(F.flatten(F.collect_list(key_names(F.col("key_cols")))).alias("_pk")))
     e = (index_catalog.join(pk, ["database_id", "table_name"], "left")
          .select("database_id", "table_name", F.col("key_cols").alias("_ekeys"),
-                 F.concat(key_names(F.col("key_cols")), F.coalesce("includes", EMPTY_NAMES),
-                          F.coalesce("_pk", EMPTY_NAMES)).alias("_held")))
+                 F.concat(key_names(F.col("key_cols")), F.coalesce("includes", empty_names()),
+                          F.coalesce("_pk", empty_names())).alias("_held")))
     e = e.withColumnRenamed("database_id", "_edb").withColumnRenamed("table_name", "_etable")
     c = candidates.select("database_id", "table_name", "key_cols", "includes")
     cond = ((F.col("database_id") == F.col("_edb")) & (F.col("table_name") == F.col("_etable"))
@@ -219,7 +225,7 @@ def screen_candidates(candidates: DataFrame, column_stats: DataFrame, max_keys:
         "database_id", "table_name", F.col("column_name").alias("_col"), "is_unbounded")
     cols = candidates.select("database_id", "table_name", "index_name", "key_cols",
                              F.explode(F.array_distinct(F.concat(key_names(F.col("key_cols")),
-                                                                 F.coalesce("includes", EMPTY_NAMES)))).alias("_col"))
+                                                                 F.coalesce("includes", empty_names())))).alias("_col"))
     col_reasons = (cols.join(stats, ["database_id", "table_name", "_col"], "left")
                    .select("database_id", "table_name", "index_name", "key_cols",
                            F.when(F.col("is_unbounded").isNull(), F.lit("unknown_column"))
@@ -228,14 +234,14 @@ def screen_candidates(candidates: DataFrame, column_stats: DataFrame, max_keys:
         "database_id", "table_name", "index_name", "key_cols",
         F.explode(F.array_compact(F.array(
             F.when(F.size("key_cols") > max_keys, F.lit("too_many_keys")),
-            F.when(F.size(F.coalesce("includes", EMPTY_NAMES)) > max_includes, F.lit("too_many_includes")))))
+            F.when(F.size(F.coalesce("includes", empty_names())) > max_includes, F.lit("too_many_includes")))))
         .alias("_reason"))
     reasons = (col_reasons.unionByName(size_reasons).filter(F.col("_reason").isNotNull())
                .groupBy("database_id", "table_name", "index_name", "key_cols")
                .agg(F.array_sort(F.collect_set("_reason")).alias("reasons")))
     return (candidates.select("database_id", "table_name", "index_name", "key_cols")
             .join(reasons, ["database_id", "table_name", "index_name", "key_cols"], "left")
-            .withColumn("reasons", F.coalesce("reasons", EMPTY_NAMES))
+            .withColumn("reasons", F.coalesce("reasons", empty_names()))
             .withColumn("accepted", F.size("reasons") == 0)
             .select("database_id", "table_name", "index_name", "key_cols", "accepted", "reasons"))
 
@@ -252,12 +258,13 @@ def storage_cost(candidates: DataFrame, column_stats: DataFrame, us_per_kib: int
     cols = c.select("database_id", "table_name", "index_name", "key_cols",
                     F.coalesce("_rows", F.lit(0)).cast("bigint").alias("_rows"),
                     F.explode(F.array_distinct(F.concat(key_names(F.col("key_cols")),
-                                                        F.coalesce("includes", EMPTY_NAMES),
-                                                        F.coalesce("_pk", EMPTY_NAMES)))).alias("_col"))
+                                                        F.coalesce("includes", empty_names()),
+                                                        F.coalesce("_pk", empty_names())))).alias("_col"))
     sized = (cols.join(widths, ["database_id", "table_name", "_col"], "left")
              .groupBy("database_id", "table_name", "index_name", "key_cols")
              .agg(F.max("_rows").alias("_rows"), F.coalesce(F.sum("_w"), F.lit(0)).alias("_width")))
-    return (sized.withColumn("size_kib", F.floor(F.col("_rows") * F.col("_width") / 1024).cast("bigint"))
+    size = F.floor((F.col("_rows").cast("decimal(38,0)") * F.col("_width")) / F.lit(1024)).cast("bigint")
+    return (sized.withColumn("size_kib", size)
             .withColumn("storage_us", F.col("size_kib") * F.lit(int(us_per_kib)))
             .select("database_id", "table_name", "index_name", "key_cols", "size_kib", "storage_us"))
 
@@ -266,7 +273,7 @@ def index_ddl(table_name, index_name_col, key_cols, includes):
     """``CREATE NONCLUSTERED INDEX name ON dbo.table(keys) [INCLUDE (cols)];``"""
     keys = F.array_join(F.transform(key_cols, lambda k: F.concat(
         quote_name(k["name"]), F.when(k["descending"], F.lit(" DESC")).otherwise(F.lit("")))), ", ")
-    incl = F.coalesce(includes, EMPTY_NAMES)
+    incl = F.coalesce(includes, empty_names())
     include_part = F.when(F.size(incl) > 0, F.concat(
         F.lit(" INCLUDE ("), F.array_join(F.transform(incl, quote_name), ", "), F.lit(")"))).otherwise(F.lit(""))
     return F.concat(F.lit("CREATE NONCLUSTERED INDEX "), quote_name(index_name_col), F.lit(" ON dbo."),
