@@ -141,3 +141,21 @@ TABLES = {
     "column_stats": COLUMN_STATS,
     "index_changes": INDEX_CHANGES,
 }
+
+HOURLY_QUERY_TOTALS = T.StructType([
+    T.StructField("database_id", T.LongType()),
+    T.StructField("query_id", T.LongType()),
+    T.StructField("hour_start", T.TimestampNTZType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("total_duration_us", T.LongType()),
+    T.StructField("executions", T.LongType()),
+])
+
+DAILY_INDEX_USAGE = T.StructType([
+    T.StructField("database_id", T.LongType()),
+    T.StructField("index_name", T.StringType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("reads", T.LongType()),
+    T.StructField("writes", T.LongType()),
+])
