@@ -119,3 +119,13 @@ def test_read_plan_prunes_and_pushes_down(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     full = jobs.recent_active_tickets(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(department_id,3)" in full
+
+
+def test_current_matching_equals_filtering_the_current_table(spark, sf001):
+    from pyspark.sql import functions as F
+    from tuneloop.sources.tables import scan_table
+    raw = scan_table(spark, sf001, "tickets")
+    for cond in [F.col("department_id") == 3, F.col("status") == "Open", F.col("priority").isNull()]:
+        a = sorted(map(tuple, ops.current_matching(raw, cond).collect()))
+        b = sorted(map(tuple, ops.current_tickets(raw).filter(cond).collect()))
+        assert a == b

@@ -33,6 +33,22 @@ def current_tickets(tickets: DataFrame) -> DataFrame:
             .filter(F.col("_version") == 1).drop("_version"))
 
 
+def current_matching(tickets: DataFrame, condition) -> DataFrame:
+    """Current tickets that satisfy ``condition``, without shuffling the whole table.
+
+    A ticket's current row satisfies the condition only if that row itself
+    does, so the matching rows are read (the condition reaches the scan) and
+    those with a newer version anywhere are removed by an anti-join against
+    just (ticket_id, updated_at). Copies of the newest row are then reduced
+    to one. The result equals ``current_tickets(tickets).filter(condition)``.
+    """
+    hits = tickets.filter(condition)
+    later = tickets.select(F.col("ticket_id").alias("_id"), F.col("updated_at").alias("_later"))
+    newest = hits.join(later, (hits["ticket_id"] == later["_id"]) & (later["_later"] > hits["updated_at"]),
+                       "left_anti")
+    return newest.dropDuplicates(["ticket_id"])
+
+
 def recent_active_tickets(tickets: DataFrame, users: DataFrame, departments: DataFrame,
                           dept: int = 3, statuses=("Open", "In Progress"),
                           limit: int = 200) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloop import schemas
-from tuneloop.functions.time import ts_lit
+from tuneloop.functions.time import days_before, ts_lit
 from tuneloop.operators import constraints as cons
 from tuneloop.operators import tickets as ops
 from tuneloop.session import new_path
@@ -29,23 +29,31 @@ def _current(spark: SparkSession, root: str) -> DataFrame:
     return ops.current_tickets(scan_table(spark, root, "tickets"))
 
 
+def _current_in(spark: SparkSession, root: str, condition) -> DataFrame:
+    return ops.current_matching(scan_table(spark, root, "tickets"), condition)
+
+
 def recent_active_tickets(spark: SparkSession, root: str, dept: int = 3,
                           statuses=("Open", "In Progress"), limit: int = 200) -> DataFrame:
-    return ops.recent_active_tickets(_current(spark, root), scan_table(spark, root, "users"),
+    current = _current_in(spark, root, (F.col("department_id") == dept) & F.col("status").isin(list(statuses)))
+    return ops.recent_active_tickets(current, scan_table(spark, root, "users"),
                                      scan_table(spark, root, "departments"), dept, statuses, limit)
 
 
 def priority_distribution(spark: SparkSession, root: str, dept: int = 3) -> DataFrame:
-    return ops.priority_distribution(_current(spark, root), dept)
+    return ops.priority_distribution(_current_in(spark, root, F.col("department_id") == dept), dept)
 
 
 def tickets_in_range(spark: SparkSession, root: str, as_of=AS_OF, dept: int = 3,
                      days: int = 30, limit: int = 500) -> DataFrame:
-    return ops.tickets_in_range(_current(spark, root), as_of, dept, days, limit)
+    window = F.col("created_at").between(days_before(as_of, days), ts_lit(as_of))
+    current = _current_in(spark, root, (F.col("department_id") == dept) & window)
+    return ops.tickets_in_range(current, as_of, dept, days, limit)
 
 
 def user_leaderboard(spark: SparkSession, root: str, dept: int = 3, limit: int = 50) -> DataFrame:
-    return ops.user_leaderboard(_current(spark, root), scan_table(spark, root, "users"), dept, limit)
+    current = _current_in(spark, root, F.col("department_id") == dept)
+    return ops.user_leaderboard(current, scan_table(spark, root, "users"), dept, limit)
 
 
 def insert_burst(spark: SparkSession, root: str, as_of=AS_OF, dept: int = 2, user: int = 10,
