@@ -20,9 +20,9 @@ from tuneloop.operators.telemetry import distinct_executions, in_period, rank_wi
 
 def daily_query_durations(executions: DataFrame, start, end) -> DataFrame:
     """(database_id, query_id, day, y): summed duration per query and active day of the period."""
-    ex = distinct_executions(executions, ["database_id", "query_id", "executed_at", "duration_us"])
-    return (ex.filter(in_period("executed_at", start, end))
-            .groupBy("database_id", "query_id", F.to_date("executed_at").alias("day"))
+    ex = distinct_executions(executions, ["database_id", "query_id", "executed_at", "duration_us"],
+                             in_period("executed_at", start, end))
+    return (ex.groupBy("database_id", "query_id", F.to_date("executed_at").alias("day"))
             .agg(F.sum("duration_us").alias("y")))
 
 
@@ -77,9 +77,9 @@ def forecast_hot_tables(executions: DataFrame, access: DataFrame, start, end, ho
 
 def daily_database_durations(executions: DataFrame, start, end) -> DataFrame:
     """(database_id, day, y) for every day of ``[start, end)``, idle days as 0."""
-    ex = distinct_executions(executions, ["database_id", "executed_at", "duration_us"])
-    sums = (ex.filter(in_period("executed_at", start, end))
-            .groupBy("database_id", F.to_date("executed_at").alias("day"))
+    ex = distinct_executions(executions, ["database_id", "executed_at", "duration_us"],
+                             in_period("executed_at", start, end))
+    sums = (ex.groupBy("database_id", F.to_date("executed_at").alias("day"))
             .agg(F.sum("duration_us").cast("double").alias("y")))
     days = F.sequence(F.to_date(ts_lit(start)), F.date_sub(F.to_date(ts_lit(end)), 1))
     grid = sums.select("database_id").distinct().select("database_id", F.explode(days).alias("day"))

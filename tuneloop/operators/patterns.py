@@ -41,10 +41,9 @@ def pattern_costs(query_texts: DataFrame, executions: DataFrame, start=None, end
     row per query, not one per execution.
     """
     from tuneloop.operators.telemetry import in_period
-    ex = distinct_executions(executions, ["database_id", "query_id", "executed_at", "duration_us", "cpu_us",
-                                          "logical_reads", "rows_written"])
-    per_query = (ex.filter(in_period("executed_at", start, end))
-                 .groupBy("database_id", "query_id")
+    ex = distinct_executions(executions, ["database_id", "query_id", "duration_us", "cpu_us",
+                                          "logical_reads", "rows_written"], in_period("executed_at", start, end))
+    per_query = (ex.groupBy("database_id", "query_id")
                  .agg(F.count(F.lit(1)).alias("executions"),
                       F.sum("duration_us").alias("total_duration_us"),
                       F.sum("cpu_us").alias("total_cpu_us"),

@@ -18,8 +18,14 @@ from tuneloop.functions.time import epoch_hours, epoch_micros, floor_minutes, ts
 METRICS = ("duration_us", "cpu_us", "logical_reads")
 
 
-def distinct_executions(executions: DataFrame, cols=None) -> DataFrame:
-    """One row per execution_id; copies of a delivery are equal, so any one serves."""
+def distinct_executions(executions: DataFrame, cols=None, where=None) -> DataFrame:
+    """One row per execution_id; copies of a delivery are equal, so any one serves.
+
+    ``where`` is applied before the deduplication (copies agree on every
+    column, so the result is the same) so that it reaches the scan.
+    """
+    if where is not None:
+        executions = executions.filter(where)
     if cols is not None:
         executions = executions.select(*dict.fromkeys(["execution_id", *cols]))
     return executions.dropDuplicates(["execution_id"])
@@ -73,9 +79,9 @@ def significant_queries(executions: DataFrame, min_executions: int = 30,
 
 def query_totals(executions: DataFrame, start=None, end=None, metric: str = "duration_us") -> DataFrame:
     """Per database and query, all plans together: the metric's total and the execution count."""
-    ex = distinct_executions(executions, ["database_id", "query_id", "executed_at", metric])
-    return (ex.filter(in_period("executed_at", start, end))
-            .groupBy("database_id", "query_id")
+    ex = distinct_executions(executions, ["database_id", "query_id", metric],
+                             in_period("executed_at", start, end))
+    return (ex.groupBy("database_id", "query_id")
             .agg(F.coalesce(F.sum(metric), F.lit(0)).cast("bigint").alias("total"),
                  F.count(F.lit(1)).alias("executions")))
 

@@ -39,7 +39,8 @@ def collect_telemetry(spark: SparkSession, root: str, start=SPAN_START, end=SPAN
     stats = tm.interval_stats(executions)
     window = (F.col("interval_start") >= ts_lit(start)) & (F.col("interval_start") < ts_lit(end))
     fs.upsert(spark, store, stats, replace=window)
-    return fs.read_store(spark, store).filter(window)
+    days = (F.col("day") >= F.to_date(ts_lit(start))) & (F.col("day") <= F.to_date(ts_lit(end)))
+    return fs.read_store(spark, store).filter(days & window)
 
 
 def repair_late_intervals(spark: SparkSession, root: str, store: str | None = None,
