@@ -3,9 +3,9 @@ sized and rendered as DDL.
 
 A candidate row is (database_id, table_name, index_name, key_cols, includes,
 origins); key_cols is an ordered list of (name, descending) and includes is a
-sorted list of names. Self-joins between candidates or indexes are equi-joins
-on (database, table, leading key name), so only indexes that share a leading
-key are ever paired.
+sorted list of names. Prefix tests between candidates or indexes are equi-joins
+of one side's keys against the exploded key prefixes of the other, so only
+true prefix matches are ever paired, however many indexes share a leading key.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tuneloop.functions.text import index_name, quote_name
 from tuneloop.session import checkpointed
+
+
 def empty_names():
     return F.array().cast("array<string>")
 
@@ -23,6 +25,12 @@ def key_names(keys):
     return F.transform(keys, lambda k: k["name"])
 
 
+def key_prefixes(keys, proper: bool = False):
+    """Every leading part of an array, shortest first; ``proper`` leaves out the whole array."""
+    prefixes = F.transform(keys, lambda _k, i: F.slice(keys, 1, i + 1))
+    return F.slice(prefixes, 1, F.size(keys) - 1) if proper else prefixes
+
+
 def ascending_keys(names):
     return F.transform(names, lambda n: F.struct(n.alias("name"), F.lit(False).alias("descending")))
 
@@ -103,9 +111,9 @@ def primary_columns(column_stats: DataFrame) -> DataFrame:
 
 def costly_patterns(costs: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Patterns taking at least ``min_share`` of their database's total duration."""
-    db_total = F.sum("total_duration_us").over(Window.partitionBy("database_id"))
-    return (costs.withColumn("_share", F.try_divide(F.col("total_duration_us").cast("double"), db_total))
-            .filter(F.col("_share") >= min_share).drop("_share"))
+    db_totals = costs.groupBy("database_id").agg(F.sum("total_duration_us").alias("_db_total"))
+    share = F.try_divide(F.col("total_duration_us").cast("double"), F.col("_db_total"))
+    return costs.join(db_totals, "database_id").filter(share >= min_share).drop("_db_total")
 
 
 def candidates_from_queries(access: DataFrame, costs: DataFrame, column_stats: DataFrame,
@@ -139,16 +147,16 @@ def merge_equal_keys(candidates: DataFrame) -> DataFrame:
 
 
 def _extensions(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Pairs where b's key names (``_bnames``) extend a's (``_names``).
+    """Pairs where b's key names (``_bnames``) properly extend a's (``_names``).
 
-    An equi-join on database, table and leading key name, then a prefix test;
-    b's columns carry their own names so the self-join stays unambiguous.
+    b's proper prefixes are exploded and equi-joined to a's key names, so
+    every joined pair is a match. b's columns carry their own names so the
+    self-join stays unambiguous.
     """
+    prefixes = b.select("*", F.explode(key_prefixes(F.col("_bnames"), proper=True)).alias("_prefix"))
     cond = ((F.col("database_id") == F.col("_bdb")) & (F.col("table_name") == F.col("_btable"))
-            & (F.get(F.col("_names"), 0) == F.get(F.col("_bnames"), 0))
-            & (F.size("_bnames") > F.size("_names"))
-            & (F.slice(F.col("_bnames"), 1, F.size("_names")) == F.col("_names")))
-    return a.join(b, cond)
+            & (F.col("_names") == F.col("_prefix")))
+    return a.join(prefixes, cond).drop("_prefix")
 
 
 def _as_extension(df: DataFrame) -> DataFrame:
@@ -171,8 +179,8 @@ def dedupe_candidates(candidates: DataFrame, index_catalog: DataFrame) -> DataFr
     """
     merged = checkpointed(merge_equal_keys(candidates)
                           .withColumn("index_name", index_name(F.col("table_name"), F.col("key_cols"))))
-    extended = _extensions(merged.select("database_id", "table_name", "_names"), _as_extension(merged))
-    has_ext = extended.select("database_id", "table_name", "_names").distinct()
+    has_ext = merged.select("database_id", "table_name",
+                            F.explode(key_prefixes(F.col("_names"), proper=True)).alias("_names")).distinct()
     survivors = merged.join(has_ext, ["database_id", "table_name", "_names"], "left_anti")
     folding = merged.join(has_ext, ["database_id", "table_name", "_names"], "left_semi")
     target = (_extensions(folding, _as_extension(survivors))
@@ -196,17 +204,13 @@ def covered_by_existing(candidates: DataFrame, index_catalog: DataFrame) -> Data
           .groupBy("database_id", "table_name")
           .agg(F.flatten(F.collect_list(key_names(F.col("key_cols")))).alias("_pk")))
     e = (index_catalog.join(pk, ["database_id", "table_name"], "left")
-         .select("database_id", "table_name", F.col("key_cols").alias("_ekeys"),
+         .select("database_id", "table_name", F.explode(key_prefixes(F.col("key_cols"))).alias("key_cols"),
                  F.concat(key_names(F.col("key_cols")), F.coalesce("includes", empty_names()),
                           F.coalesce("_pk", empty_names())).alias("_held")))
-    e = e.withColumnRenamed("database_id", "_edb").withColumnRenamed("table_name", "_etable")
     c = candidates.select("database_id", "table_name", "key_cols", "includes")
-    cond = ((F.col("database_id") == F.col("_edb")) & (F.col("table_name") == F.col("_etable"))
-            & (F.get(F.col("key_cols"), 0) == F.get(F.col("_ekeys"), 0))
-            & (F.size("_ekeys") >= F.size("key_cols"))
-            & (F.slice(F.col("_ekeys"), 1, F.size("key_cols")) == F.col("key_cols"))
-            & (F.size(F.array_except(F.col("includes"), F.col("_held"))) == 0))
-    return c.join(e, cond).select("database_id", "table_name", "key_cols").distinct()
+    return (c.join(e, ["database_id", "table_name", "key_cols"])
+            .filter(F.size(F.array_except(F.col("includes"), F.col("_held"))) == 0)
+            .select("database_id", "table_name", "key_cols").distinct())
 
 
 def distinct_column_stats(column_stats: DataFrame) -> DataFrame:
@@ -306,15 +310,12 @@ def redundant_indexes(index_catalog: DataFrame) -> DataFrame:
     """
     a = index_catalog.filter(~F.col("is_primary") & ~F.col("is_unique")).select(
         "database_id", "table_name", "index_name", "key_cols")
-    b = index_catalog.select(F.col("database_id").alias("_bdb"), F.col("table_name").alias("_btable"),
-                             F.col("index_name").alias("_bname"), F.col("key_cols").alias("_bkeys"))
-    cond = ((F.col("database_id") == F.col("_bdb")) & (F.col("table_name") == F.col("_btable"))
-            & (F.get(F.col("key_cols"), 0) == F.get(F.col("_bkeys"), 0))
-            & (F.col("index_name") != F.col("_bname"))
-            & (F.size("_bkeys") >= F.size("key_cols"))
-            & (F.slice("_bkeys", 1, F.size("key_cols")) == F.col("key_cols"))
-            & ((F.size("_bkeys") > F.size("key_cols")) | (F.col("index_name") > F.col("_bname"))))
-    return (a.join(b, cond)
+    b = index_catalog.select("database_id", "table_name", F.col("index_name").alias("_bname"),
+                             F.col("key_cols").alias("_bkeys"),
+                             F.explode(key_prefixes(F.col("key_cols"))).alias("key_cols"))
+    return (a.join(b, ["database_id", "table_name", "key_cols"])
+            .filter((F.col("index_name") != F.col("_bname"))
+                    & ((F.size("_bkeys") > F.size("key_cols")) | (F.col("index_name") > F.col("_bname"))))
             .groupBy("database_id", "table_name", "index_name")
             .agg(F.min_by("_bname", F.struct(F.size("_bkeys"), F.col("_bname"))).alias("covered_by")))
 

@@ -87,7 +87,12 @@ def query_totals(executions: DataFrame, start=None, end=None, metric: str = "dur
 
 
 def rank_within_database(df: DataFrame, order, k: int | None) -> DataFrame:
-    """Number rows 1, 2, ... per database in ``order``; keep the first ``k``."""
+    """Number rows 1, 2, ... per database in ``order``; keep the first ``k``.
+
+    With ``k`` set, Spark limits each database to its first ``k`` rows within
+    every input partition before the shuffle, so a database with most of the
+    rows still sends at most ``k`` rows per partition to its ranking task.
+    """
     w = Window.partitionBy("database_id").orderBy(*order)
     out = df.withColumn("rank", F.row_number().over(w))
     return out.filter(F.col("rank") <= k) if k is not None else out
@@ -99,10 +104,11 @@ def top_queries(executions: DataFrame, start=None, end=None, metric: str = "dura
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}")
     totals = query_totals(executions, start, end, metric)
-    db_total = F.sum("total").over(Window.partitionBy("database_id"))
-    ranked = rank_within_database(totals.withColumn("share", F.try_divide(F.col("total").cast("double"), db_total)),
-                                  [F.col("total").desc(), F.col("query_id").asc()], k)
-    return ranked.select("database_id", "query_id", F.col("rank").cast("int"), "total", "executions", "share")
+    db_totals = totals.groupBy("database_id").agg(F.sum("total").alias("_db_total"))
+    ranked = rank_within_database(totals, [F.col("total").desc(), F.col("query_id").asc()], k)
+    share = F.try_divide(F.col("total").cast("double"), F.col("_db_total"))
+    return (ranked.join(db_totals, "database_id")
+            .select("database_id", "query_id", F.col("rank").cast("int"), "total", "executions", share.alias("share")))
 
 
 def plan_history(executions: DataFrame) -> DataFrame:
