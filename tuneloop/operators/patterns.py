@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tuneloop import schemas
 from tuneloop.functions.sqltext import normalize_sql, read_access
-from tuneloop.operators.telemetry import distinct_executions
+from tuneloop.operators.telemetry import distinct_executions, in_period
 
 ACCESS = T.ArrayType(T.StructType([
     T.StructField("table", T.StringType()),
@@ -34,21 +34,34 @@ def statement_patterns(query_texts: DataFrame) -> DataFrame:
             .select("database_id", "query_id", normalize_sql(F.col("query_text")).alias("pattern_text")))
 
 
-def pattern_costs(query_texts: DataFrame, executions: DataFrame, start=None, end=None) -> DataFrame:
-    """Per database and pattern: its query ids and the cost of their executions.
-
-    Executions are totalled per query first, so the join to the texts sees one
-    row per query, not one per execution.
-    """
-    from tuneloop.operators.telemetry import in_period
+def query_costs(executions: DataFrame, start=None, end=None) -> DataFrame:
+    """Per database and query: executions and metric totals of ``[start, end)``."""
     ex = distinct_executions(executions, ["database_id", "query_id", "duration_us", "cpu_us",
                                           "logical_reads", "rows_written"], in_period("executed_at", start, end))
-    per_query = (ex.groupBy("database_id", "query_id")
-                 .agg(F.count(F.lit(1)).alias("executions"),
-                      F.sum("duration_us").alias("total_duration_us"),
-                      F.sum("cpu_us").alias("total_cpu_us"),
-                      F.sum("logical_reads").alias("total_logical_reads"),
-                      F.sum("rows_written").alias("rows_written")))
+    return (ex.groupBy("database_id", "query_id")
+            .agg(F.count(F.lit(1)).alias("executions"),
+                 F.sum("duration_us").alias("total_duration_us"),
+                 F.sum("cpu_us").alias("total_cpu_us"),
+                 F.sum("logical_reads").alias("total_logical_reads"),
+                 F.sum("rows_written").alias("rows_written")))
+
+
+def query_costs_from_daily(daily: DataFrame) -> DataFrame:
+    """The same per-query totals, summed from per-day statistics."""
+    return (daily.groupBy("database_id", "query_id")
+            .agg(F.sum("executions").alias("executions"),
+                 F.sum("total_duration_us").alias("total_duration_us"),
+                 F.sum("total_cpu_us").alias("total_cpu_us"),
+                 F.sum("total_logical_reads").alias("total_logical_reads"),
+                 F.sum("rows_written").alias("rows_written")))
+
+
+def costs_by_pattern(query_texts: DataFrame, per_query: DataFrame) -> DataFrame:
+    """Per database and pattern: its query ids and the summed cost of their executions.
+
+    ``per_query`` holds one row per query, so the join to the texts never sees
+    individual executions.
+    """
     zero = F.lit(0).cast("bigint")
     return (statement_patterns(query_texts).join(per_query, ["database_id", "query_id"], "left")
             .groupBy("database_id", "pattern_text")
@@ -60,6 +73,11 @@ def pattern_costs(query_texts: DataFrame, executions: DataFrame, start=None, end
                  F.coalesce(F.sum("rows_written"), zero).cast("bigint").alias("rows_written")))
 
 
+def pattern_costs(query_texts: DataFrame, executions: DataFrame, start=None, end=None) -> DataFrame:
+    """Per database and pattern: its query ids and the cost of their executions in ``[start, end)``."""
+    return costs_by_pattern(query_texts, query_costs(executions, start, end))
+
+
 def query_patterns(query_texts: DataFrame, executions: DataFrame) -> DataFrame:
     """Statements grouped by normalised text, with their total cost."""
     return pattern_costs(query_texts, executions).drop("rows_written")

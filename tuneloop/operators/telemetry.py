@@ -61,6 +61,23 @@ def interval_stats(executions: DataFrame, minutes: int = 15) -> DataFrame:
                     "total_cpu_us", "total_logical_reads", "rows_written"))
 
 
+def daily_query_stats(executions: DataFrame, start=None, end=None) -> DataFrame:
+    """Per database, query and day of ``[start, end)``: executions and metric totals.
+
+    One deduplicating pass serves every per-query feature of a period: totals
+    over the period and daily series both sum these rows, which are far fewer
+    than the executions.
+    """
+    ex = distinct_executions(executions, ["database_id", "query_id", "executed_at", *METRICS, "rows_written"],
+                             in_period("executed_at", start, end))
+    return (ex.groupBy("database_id", "query_id", F.to_date("executed_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("executions"),
+                 F.sum("duration_us").alias("total_duration_us"),
+                 F.sum("cpu_us").alias("total_cpu_us"),
+                 F.sum("logical_reads").alias("total_logical_reads"),
+                 F.sum("rows_written").alias("rows_written")))
+
+
 def apply_retention(stats: DataFrame, as_of, days: int = 14) -> DataFrame:
     """Keep intervals starting at or after ``as_of - days``; the day filter prunes partitions."""
     cutoff = ts_lit(as_of) - F.make_dt_interval(days=F.lit(int(days)))

@@ -48,10 +48,14 @@ class Advisor:
         return int(self.spark.range(1).select(
             F.datediff(F.to_date(ts_lit(self.end)), F.to_date(ts_lit(self.start)))).first()[0])
 
+    @cached_property
+    def daily(self) -> DataFrame:
+        """Per query and active day of the span: executions and totals, from one pass over the executions."""
+        return checkpointed(tm.daily_query_stats(self.table("query_executions"), self.start, self.end))
+
     @cached_property
     def costs(self) -> DataFrame:
-        return checkpointed(pat.pattern_costs(self.table("query_texts"), self.table("query_executions"),
-                                              self.start, self.end))
+        return checkpointed(pat.costs_by_pattern(self.table("query_texts"), pat.query_costs_from_daily(self.daily)))
 
     @cached_property
     def access(self) -> DataFrame:
@@ -119,7 +123,7 @@ class Advisor:
     @cached_property
     def pattern_forecast(self) -> DataFrame:
         """Projected daily duration of every statement pattern, one day past the period."""
-        daily = (fc.daily_query_durations(self.table("query_executions"), self.start, self.end)
+        daily = (self.daily.select("database_id", "query_id", "day", F.col("total_duration_us").alias("y"))
                  .join(pat.statement_patterns(self.table("query_texts")), ["database_id", "query_id"])
                  .groupBy("database_id", "pattern_text", "day").agg(F.sum("y").alias("y")))
         return fc.fit_daily_lines(daily, ["database_id", "pattern_text"], self.start, self.end, 1)
