@@ -27,10 +27,13 @@ def before_after(stats: DataFrame, changes: DataFrame, days: int = 14, minutes:
                  .agg(F.sum("executions").alias("executions"),
                       F.sum("total_duration_us").alias("dur"), F.sum("total_cpu_us").alias("cpu"),
                       F.sum("total_logical_reads").alias("reads")))
-    ch = changes.select("change_id", "database_id", "applied_at")
     span = F.make_dt_interval(days=F.lit(int(days)))
     width = F.make_dt_interval(mins=F.lit(int(minutes)))
-    j = per_query.join(ch, "database_id")
+    # Each change is paired only with the intervals of the days its two windows
+    # reach: an equi-join on (database, day), not every interval of the database.
+    ch = changes.select("change_id", "database_id", "applied_at", F.explode(F.sequence(
+        F.to_date(F.col("applied_at") - span), F.to_date(F.col("applied_at") + span))).alias("_day"))
+    j = per_query.withColumn("_day", F.to_date("interval_start")).join(ch, ["database_id", "_day"])
     before = (F.col("interval_start") >= F.col("applied_at") - span) & (
         F.col("interval_start") + width <= F.col("applied_at"))
     after = (F.col("interval_start") >= F.col("applied_at")) & (F.col("interval_start") < F.col("applied_at") + span)
