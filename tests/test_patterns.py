@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tuneloop import schemas
 from tuneloop.functions.sqltext import normalize_sql, normalize_sql_text, read_access
 from tuneloop.operators import candidates as cand
 from tuneloop.operators import patterns as pat
@@ -79,3 +80,80 @@ def test_golden_index_from_the_busiest_read(spark):
     ddl = cand.render_index_ddl(spark.createDataFrame(c)).first().ddl
     assert ddl == ("CREATE NONCLUSTERED INDEX IX_Tickets_Department_Status_CreatedAt ON dbo.Tickets"
                    "(DepartmentId, Status, CreatedAt DESC) INCLUDE (Priority, UserId);")
+
+
+def _drift_by_brute_force(texts, execs, split):
+    """Pattern drift computed row by row in pandas, for comparison."""
+    import pandas as pd
+    p = {(r.database_id, r.query_id): normalize_sql_text(r.query_text)
+         for r in texts.itertuples() if r.query_text is not None}
+    ex = execs.drop_duplicates("execution_id")
+    ex = ex[[(d, q) in p for d, q in zip(ex.database_id, ex.query_id)]].copy()
+    ex["pattern_text"] = [p[(d, q)] for d, q in zip(ex.database_id, ex.query_id)]
+    ex["early"] = ex.executed_at < pd.Timestamp(split)
+    out = {}
+    for (db, pattern), g in ex.groupby(["database_id", "pattern_text"]):
+        b, a = g[g.early], g[~g.early]
+
+        def dominant(side):
+            if side.empty:
+                return None
+            n = side.groupby("plan_id").size()
+            return int(min(n[n == n.max()].index))
+        new = len(set(a.plan_id) - set(b.plan_id))
+        if b.empty:
+            drift = "appeared"
+        elif a.empty:
+            drift = "vanished"
+        elif new > 0 or dominant(b) != dominant(a):
+            drift = "plan_changed"
+        else:
+            continue
+        out[(db, pattern)] = (drift, len(b), len(a), b.plan_id.nunique(), a.plan_id.nunique(), new,
+                              dominant(b), dominant(a))
+    return out
+
+
+def test_pattern_drift_matches_brute_force(spark):
+    import datetime as dt
+
+    import pandas as pd
+    # Made-up statements and executions for the test: query 1 and 2 share a
+    # pattern; 3 runs only late, 4 only early, 5 keeps its plan, 6 ties two
+    # plans before and after; execution 99 has no text and 7 a copy.
+    texts = pd.DataFrame({
+        "query_id": [1, 2, 3, 4, 5, 6, 8], "database_id": [1, 1, 1, 1, 2, 2, 2],
+        "query_text": ["SELECT a FROM t WHERE b = 1", "select a from t where b = 22", "SELECT c FROM u",
+                       "DELETE FROM v WHERE id = 5", "SELECT x FROM w WHERE y = 'k'", "SELECT z FROM w", None],
+        "first_seen_at": [dt.datetime(2025, 10, 1)] * 7})
+    rows = []
+    early, late = dt.datetime(2025, 11, 5, 10), dt.datetime(2025, 11, 20, 10)
+
+    def add(eid, db, q, plan, when, dur):
+        rows.append((eid, db, q, plan, when, when, dur, None, None, 0))
+    add(1, 1, 1, 10, early, 100)
+    add(2, 1, 2, 10, early, 300)
+    add(3, 1, 1, 11, late, 50)
+    add(4, 1, 2, 11, late, 70)
+    add(5, 1, 3, 30, late, 10)
+    add(6, 1, 4, 40, early, 10)
+    add(7, 2, 5, 50, early, 10)
+    add(7, 2, 5, 50, early, 10)
+    add(8, 2, 5, 50, late, 20)
+    add(9, 2, 6, 61, early, 5)
+    add(10, 2, 6, 60, early, 5)
+    add(11, 2, 6, 60, late, 5)
+    add(12, 2, 6, 61, late, 5)
+    add(99, 2, 8, 80, late, 5)
+    add(13, 1, 1, 10, dt.datetime(2025, 12, 3), 1)
+    execs = pd.DataFrame(rows, columns=[f.name for f in schemas.QUERY_EXECUTIONS.fields])
+    got = pat.pattern_drift(spark.createDataFrame(texts, schemas.QUERY_TEXTS),
+                            spark.createDataFrame(execs, schemas.QUERY_EXECUTIONS),
+                            "2025-11-01 00:00:00", "2025-11-16 00:00:00", "2025-12-01 00:00:00").collect()
+    want = _drift_by_brute_force(texts, execs[execs.executed_at < dt.datetime(2025, 12, 1)], "2025-11-16")
+    assert {(r.database_id, r.pattern_text): (r.drift, r.before_executions, r.after_executions, r.plans_before,
+                                              r.plans_after, r.new_plans, r.dominant_plan_before,
+                                              r.dominant_plan_after) for r in got} == want
+    assert {v[0] for v in want.values()} == {"appeared", "vanished", "plan_changed"}
+    by_pattern = {r.pattern_text: r for r in got}
+    assert by_pattern["select a from t where b = ?"].duration_change_pct == -70.0

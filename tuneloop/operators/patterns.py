@@ -83,6 +83,56 @@ def query_patterns(query_texts: DataFrame, executions: DataFrame) -> DataFrame:
     return pattern_costs(query_texts, executions).drop("rows_written")
 
 
+def pattern_drift(query_texts: DataFrame, executions: DataFrame, start, split, end) -> DataFrame:
+    """Statement patterns whose workload changed between ``[start, split)`` and ``[split, end)``.
+
+    Per database and pattern: executions and average duration on each side,
+    the plans used on each side, plans new in the second period, and the
+    dominant plan of each side (most executions, ties to the lower plan_id).
+    A pattern drifts when it ``appeared`` (no executions before), ``vanished``
+    (none after) or, run on both sides, ``plan_changed`` (a new plan, or
+    another dominant plan). Only drifting patterns are returned.
+
+    Executions are counted per (query, plan) before the join to the texts, so
+    that join and the per-pattern grouping see one row per plan, not one per
+    execution.
+    """
+    from tuneloop.functions.time import ts_lit
+    ex = distinct_executions(executions, ["database_id", "query_id", "plan_id", "executed_at", "duration_us"],
+                             in_period("executed_at", start, end))
+    early = F.col("executed_at") < ts_lit(split)
+    per_plan = (ex.groupBy("database_id", "query_id", "plan_id")
+                .agg(F.count_if(early).alias("_bn"), F.count_if(~early).alias("_an"),
+                     F.sum(F.when(early, F.col("duration_us"))).alias("_bd"),
+                     F.sum(F.when(~early, F.col("duration_us"))).alias("_ad")))
+    sums = [F.sum(c).alias(c) for c in ("_bn", "_an", "_bd", "_ad")]
+    plans = (per_plan.join(statement_patterns(query_texts), ["database_id", "query_id"])
+             .groupBy("database_id", "pattern_text", "plan_id").agg(*sums))
+
+    def dominant(n: str):
+        return F.max_by(F.col("plan_id"), F.when(F.col(n) > 0, F.struct(F.col(n), -F.col("plan_id"))))
+
+    out = (plans.groupBy("database_id", "pattern_text")
+           .agg(F.sum("_bn").cast("bigint").alias("before_executions"),
+                F.sum("_an").cast("bigint").alias("after_executions"),
+                F.try_divide(F.sum("_bd").cast("double"), F.sum("_bn")).alias("before_avg_duration_us"),
+                F.try_divide(F.sum("_ad").cast("double"), F.sum("_an")).alias("after_avg_duration_us"),
+                F.count_if(F.col("_bn") > 0).cast("bigint").alias("plans_before"),
+                F.count_if(F.col("_an") > 0).cast("bigint").alias("plans_after"),
+                F.count_if((F.col("_an") > 0) & (F.col("_bn") == 0)).cast("bigint").alias("new_plans"),
+                dominant("_bn").alias("dominant_plan_before"), dominant("_an").alias("dominant_plan_after")))
+    drift = (F.when(F.col("before_executions") == 0, F.lit("appeared"))
+             .when(F.col("after_executions") == 0, F.lit("vanished"))
+             .when((F.col("new_plans") > 0) | (F.col("dominant_plan_before") != F.col("dominant_plan_after")),
+                   F.lit("plan_changed")))
+    change = F.when(F.col("before_avg_duration_us") != 0, 100.0 * (
+        F.col("after_avg_duration_us") - F.col("before_avg_duration_us")) / F.col("before_avg_duration_us"))
+    return (out.withColumn("drift", drift).filter(F.col("drift").isNotNull())
+            .select("database_id", "pattern_text", "drift", "before_executions", "after_executions",
+                    "before_avg_duration_us", "after_avg_duration_us", change.alias("duration_change_pct"),
+                    "plans_before", "plans_after", "new_plans", "dominant_plan_before", "dominant_plan_after"))
+
+
 def _name_maps(column_stats: DataFrame) -> DataFrame:
     """Per database and table (lower case): its spelling and a lower-case -> spelling map of columns."""
     cols = column_stats.select("database_id", "table_name", "column_name").distinct()

@@ -164,6 +164,13 @@ def query_patterns(spark: SparkSession, root: str) -> DataFrame:
     return pat.query_patterns(scan_table(spark, root, "query_texts"), scan_table(spark, root, "query_executions"))
 
 
+def pattern_drift(spark: SparkSession, root: str, start=SPAN_START, split=PERIOD_START,
+                  end=SPAN_END) -> DataFrame:
+    """Patterns that appeared, vanished or changed plans between two periods, per database."""
+    return pat.pattern_drift(scan_table(spark, root, "query_texts"), scan_table(spark, root, "query_executions"),
+                             start, split, end)
+
+
 def extract_access_patterns(spark: SparkSession, root: str) -> DataFrame:
     return pat.extract_access_patterns(scan_table(spark, root, "query_texts"), scan_table(spark, root, "column_stats"))
 
@@ -478,3 +485,34 @@ SELECT p.database_id, p.pattern_text, list_sort(list_distinct(list(p.query_id)))
 FROM p LEFT JOIN e ON e.database_id = p.database_id AND e.query_id = p.query_id
 GROUP BY p.database_id, p.pattern_text
 """
+
+PATTERN_DRIFT_SQL = f"""
+WITH p AS (SELECT database_id, query_id, {_NORMALIZED} AS pattern_text FROM query_texts WHERE query_text IS NOT NULL),
+e AS (SELECT * FROM (SELECT DISTINCT ON (execution_id) * FROM query_executions)
+      WHERE executed_at >= TIMESTAMP '2025-11-01' AND executed_at < TIMESTAMP '2025-12-01'),
+pp AS (SELECT p.database_id, p.pattern_text, e.plan_id,
+              count(*) FILTER (WHERE e.executed_at < TIMESTAMP '2025-11-16') AS bn,
+              count(*) FILTER (WHERE e.executed_at >= TIMESTAMP '2025-11-16') AS an,
+              sum(e.duration_us) FILTER (WHERE e.executed_at < TIMESTAMP '2025-11-16') AS bd,
+              sum(e.duration_us) FILTER (WHERE e.executed_at >= TIMESTAMP '2025-11-16') AS ad
+       FROM e JOIN p ON p.database_id = e.database_id AND p.query_id = e.query_id
+       GROUP BY ALL),
+a AS (SELECT database_id, pattern_text, sum(bn)::BIGINT AS before_executions, sum(an)::BIGINT AS after_executions,
+             sum(bd)::DOUBLE / nullif(sum(bn), 0) AS before_avg_duration_us,
+             sum(ad)::DOUBLE / nullif(sum(an), 0) AS after_avg_duration_us,
+             count(*) FILTER (WHERE bn > 0) AS plans_before, count(*) FILTER (WHERE an > 0) AS plans_after,
+             count(*) FILTER (WHERE an > 0 AND bn = 0) AS new_plans,
+             arg_max(plan_id, (bn, -plan_id)) FILTER (WHERE bn > 0) AS dominant_plan_before,
+             arg_max(plan_id, (an, -plan_id)) FILTER (WHERE an > 0) AS dominant_plan_after
+      FROM pp GROUP BY ALL)
+SELECT database_id, pattern_text,
+       CASE WHEN before_executions = 0 THEN 'appeared' WHEN after_executions = 0 THEN 'vanished'
+            ELSE 'plan_changed' END AS drift,
+       before_executions, after_executions, before_avg_duration_us, after_avg_duration_us,
+       CASE WHEN before_avg_duration_us <> 0
+            THEN 100.0 * (after_avg_duration_us - before_avg_duration_us) / before_avg_duration_us END
+         AS duration_change_pct,
+       plans_before, plans_after, new_plans, dominant_plan_before, dominant_plan_after
+FROM a
+WHERE before_executions = 0 OR after_executions = 0 OR new_plans > 0 OR dominant_plan_before <> dominant_plan_after
+"""
