@@ -38,7 +38,7 @@ def collect_telemetry(spark: SparkSession, root: str, start=SPAN_START, end=SPAN
     executions = read_telemetry(spark, table_path(root, "query_executions"), start, end)
     stats = tm.interval_stats(executions)
     window = (F.col("interval_start") >= ts_lit(start)) & (F.col("interval_start") < ts_lit(end))
-    fs.upsert(spark, store, stats, replace=window)
+    fs.write_feature_store(spark, store, stats, replace=window)
     days = (F.col("day") >= F.to_date(ts_lit(start))) & (F.col("day") <= F.to_date(ts_lit(end)))
     return fs.read_store(spark, store).filter(days & window)
 
