@@ -2,8 +2,12 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tuneloop.operators import evaluate as ev
 from tuneloop.operators import scoring as sc
+from tuneloop.plans import advice
+from tuneloop.sources.tables import scan_table
 
 ACCESS = ("database_id long, pattern_text string, query_ids array<long>, table_name string, kind string, "
           "equality_cols array<string>, range_cols array<string>, "
@@ -104,3 +108,28 @@ def test_guardrails_never_drop_protected_indexes(spark):
     assert out == {"PK": ("keep", "primary_or_unique"), "UQ": ("keep", "primary_or_unique"),
                    "NEW": ("keep", "on_trial"), "OLD": ("drop", None), "GONE": ("keep", "unknown_index"),
                    "X": ("create", None)}
+
+
+def test_backtest_on_a_repeated_period_realizes_exactly_its_prediction(spark, sf001):
+    """With the second half an exact, shifted copy of the first, every pick earns what it predicted."""
+    execs = scan_table(spark, sf001, "query_executions")
+    first = execs.filter((F.col("executed_at") >= "2025-11-01") & (F.col("executed_at") < "2025-11-16"))
+    offset = execs.agg(F.max("execution_id")).first()[0] + 1
+    shift = F.make_dt_interval(days=F.lit(15))
+    repeated = first.unionByName(first.withColumn("execution_id", F.col("execution_id") + offset)
+                                 .withColumn("executed_at", F.col("executed_at") + shift)
+                                 .withColumn("ingested_at", F.col("ingested_at") + shift))
+
+    class Repeated(advice.Advisor):
+        def table(self, name):
+            return repeated if name == "query_executions" else super().table(name)
+
+    earlier = Repeated(spark, sf001, start="2025-11-01 00:00:00", end="2025-11-16 00:00:00",
+                       as_of="2025-11-16 00:00:00")
+    later = Repeated(spark, sf001, start="2025-11-16 00:00:00", end="2025-12-01 00:00:00",
+                     as_of="2025-12-01 00:00:00")
+    rows = advice.backtest(earlier, later).collect()
+    assert rows and {r.rank for r in rows} > {1}
+    for r in rows:
+        assert r.realized_benefit_us == r.predicted_benefit_us
+        assert abs(r.error_pct) < 1e-9 and r.still_recommended

@@ -168,3 +168,43 @@ def top_recommendations(scored: DataFrame, coverage: DataFrame, best: DataFrame,
                         F.try_divide(100.0 * F.col("benefit_us"), F.col("workload_duration_us")))
             .select("database_id", F.col("rank").cast("int"), "table_name", "index_name", "key_cols", "includes",
                     "benefit_us", "penalty_us", "storage_us", "score", "predicted_saving_pct"))
+
+
+def backtest_picks(picks: DataFrame, later_shapes: DataFrame, later_best: DataFrame, later_workload: DataFrame,
+                   later_picks: DataFrame) -> DataFrame:
+    """Score picks made on one period against the workload measured in a later one.
+
+    A pick's realized benefit is credited as its prediction was: on the later
+    patterns, beyond the best existing index and beyond the picks ranked above
+    it in its database (at most ``k - 1`` of them). It is also given as a
+    percent of the later workload; ``still_recommended`` says whether an
+    advisory run on the later period picks it again.
+    """
+    keys = ["database_id", "table_name", "index_name"]
+    pattern = ["database_id", "table_name", "pattern_text"]
+    cov = (whatif_coverage(picks.select(*keys, "key_cols", "includes"), later_shapes)
+           .join(picks.select(*keys, "rank"), keys))
+    prior = (cov.select(*pattern, F.col("rank").alias("_r2"), F.col("gain_pct").alias("_g2"))
+             .join(cov.select(*pattern, "index_name", "rank"), pattern)
+             .filter(F.col("_r2") < F.col("rank"))
+             .groupBy(*pattern, "index_name").agg(F.max("_g2").alias("_prior")))
+    floor = F.greatest(F.coalesce(F.col("best_gain_pct"), F.lit(0)), F.coalesce(F.col("_prior"), F.lit(0)))
+    extra = F.greatest(F.lit(0), F.col("gain_pct") - floor)
+    later = (cov.join(later_best, pattern, "left").join(prior, [*pattern, "index_name"], "left")
+             .groupBy(*keys)
+             .agg(idiv(F.sum(F.col("total_duration_us").cast("decimal(38,0)") * extra), 100).alias("_realized")))
+    again = later_picks.select(*keys, F.lit(True).alias("_again"))
+    realized = F.coalesce(F.col("_realized"), F.lit(0).cast("bigint"))
+    return (picks.select("database_id", "rank", *keys[1:], "key_cols", "includes",
+                         F.col("benefit_us").alias("predicted_benefit_us"), "predicted_saving_pct")
+            .join(later, keys, "left")
+            .join(later_workload, "database_id", "left")
+            .join(again, keys, "left")
+            .withColumn("realized_benefit_us", realized)
+            .withColumn("realized_saving_pct",
+                        F.try_divide(100.0 * F.col("realized_benefit_us"), F.col("workload_duration_us")))
+            .withColumn("error_pct", F.col("realized_saving_pct") - F.col("predicted_saving_pct"))
+            .withColumn("still_recommended", F.coalesce(F.col("_again"), F.lit(False)))
+            .select("database_id", "rank", *keys[1:], "key_cols", "includes", "predicted_benefit_us",
+                    "predicted_saving_pct", "realized_benefit_us", "realized_saving_pct", "error_pct",
+                    "still_recommended"))

@@ -275,6 +275,23 @@ def forecast_hot_tables(spark: SparkSession, root: str, start=SPAN_START, end=SP
     return fc.forecast_hot_tables(scan_table(spark, root, "query_executions"), a.access, start, end, horizon_days, k)
 
 
+def index_advice_backtest(spark: SparkSession, root: str, start=SPAN_START, split=PERIOD_START, end=SPAN_END,
+                          k: int = 3) -> DataFrame:
+    """Replay the advice of ``[start, split)`` against the workload measured in ``[split, end)``.
+
+    For calibrating the scoring model: how much of the saving predicted on the
+    first period the same indexes would have earned on the second.
+    """
+    return backtest(_advisor(spark, root, start=start, end=split, as_of=split, k=k),
+                    _advisor(spark, root, start=split, end=end, as_of=end, k=k))
+
+
+def backtest(earlier: Advisor, later: Advisor) -> DataFrame:
+    """The picks of one advisory run scored on another run's period."""
+    return sc.backtest_picks(earlier.picks, later.shapes, later.best, sc.workload_durations(later.costs),
+                             later.picks)
+
+
 def proactive_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return _advisor(spark, root).proactive
 
