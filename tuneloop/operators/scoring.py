@@ -140,8 +140,9 @@ def top_recommendations(scored: DataFrame, coverage: DataFrame, best: DataFrame,
 
     Each round rescores every remaining candidate against the best gain of the
     existing indexes and the picks so far, so benefit is never credited twice;
-    ties go by index name. Rounds run for all databases at once and are
-    checkpointed so each round's plan stays small.
+    ties go by index name. Rounds run for all databases at once; each round's
+    pick and best gains are checkpointed, so a round's plan stays small and
+    the picks are a union of ``k`` checkpointed sets.
     """
     keys = ["database_id", "table_name", "index_name"]
     costs = scored.select(*keys, "key_cols", "includes", "penalty_us", "storage_us")
@@ -158,7 +159,7 @@ def top_recommendations(scored: DataFrame, coverage: DataFrame, best: DataFrame,
         pick = (cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
                 .withColumn("rank", F.lit(round_no)))
         pick = checkpointed(pick)
-        picks = pick if picks is None else checkpointed(picks.unionByName(pick))
+        picks = pick if picks is None else picks.unionByName(pick)
         gains = (coverage.join(pick.select(*keys), keys, "left_semi")
                  .select("database_id", "table_name", "pattern_text", F.col("gain_pct").alias("best_gain_pct")))
         best_now = checkpointed(best_now.unionByName(gains).groupBy("database_id", "table_name", "pattern_text")
