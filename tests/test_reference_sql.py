@@ -52,6 +52,7 @@ CASES = [
     (evaluation.detect_regressions, evaluation.DETECT_REGRESSIONS_SQL),
     (evaluation.plan_regressions, evaluation.PLAN_REGRESSIONS_SQL),
     (evaluation.evaluate_trials, evaluation.EVALUATE_TRIALS_SQL),
+    (evaluation.rollback_script, evaluation.ROLLBACK_SCRIPT_SQL),
     (evaluation.predicted_vs_actual, evaluation.PREDICTED_VS_ACTUAL_SQL),
 ]
 

@@ -133,3 +133,29 @@ def test_backtest_on_a_repeated_period_realizes_exactly_its_prediction(spark, sf
     for r in rows:
         assert r.realized_benefit_us == r.predicted_benefit_us
         assert abs(r.error_pct) < 1e-9 and r.still_recommended
+
+
+def test_rollback_statements_undo_each_rolled_back_change(spark):
+    verdicts = spark.createDataFrame(
+        [(1, "rollback"), (2, "rollback"), (3, "rollback"), (4, "accept"), (5, "rollback")],
+        "change_id long, verdict string")
+    at = dt.datetime(2025, 11, 20)
+    changes = spark.createDataFrame(
+        [(1, 1, "Tickets", "IX_New", "create", at), (2, 1, "Tickets", "IX Old]", "drop", at),
+         (3, 1, "Tickets", "IX_Gone", "drop", at), (4, 1, "Tickets", "IX_Fine", "create", at),
+         (5, 2, "Tickets", "IX_Kept", "keep", at)],
+        "change_id long, database_id long, table_name string, index_name string, action string, "
+        "applied_at timestamp_ntz")
+    catalog = spark.createDataFrame(
+        [(1, "Tickets", "IX Old]", [("Status", False), ("CreatedAt", True)], ["Priority"], dt.datetime(2025, 1, 1)),
+         (1, "Tickets", "IX Old]", [("Status", False)], [], dt.datetime(2024, 1, 1))],
+        "database_id long, table_name string, index_name string, "
+        "key_cols array<struct<name:string,descending:boolean>>, includes array<string>, created_at timestamp_ntz")
+    got = {r.change_id: (r.undo_action, r.ddl, r.reason)
+           for r in ev.rollback_statements(verdicts, changes, catalog).collect()}
+    assert got == {
+        1: ("drop", "DROP INDEX IX_New ON dbo.Tickets;", None),
+        2: ("create", "CREATE NONCLUSTERED INDEX [IX Old]]] ON dbo.Tickets(Status, CreatedAt DESC) INCLUDE (Priority);",
+            None),
+        3: ("create", None, "definition_unknown"),
+    }

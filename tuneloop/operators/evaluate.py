@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tuneloop.functions.time import ts_lit
+from tuneloop.operators.candidates import drop_index_ddl, index_ddl
 
 
 # (summed column, before average, after average, percent change) of the report.
@@ -135,3 +136,24 @@ def apply_guardrails(actions: DataFrame, index_catalog: DataFrame, as_of, trial_
             .withColumn("reason", reason)
             .withColumn("action", F.when(F.col("reason").isNotNull(), F.lit("keep")).otherwise(F.col("action")))
             .drop("_pk", "_uq", "_created", "_known"))
+
+
+def rollback_statements(verdicts: DataFrame, changes: DataFrame, index_catalog: DataFrame) -> DataFrame:
+    """The statement that undoes each change judged ``rollback``.
+
+    A created index is dropped again. A dropped index is created again from
+    its latest catalogue definition (keys with directions, includes); without
+    one the row has no statement and the reason ``definition_unknown``.
+    """
+    keys = ["database_id", "table_name", "index_name"]
+    rolled = verdicts.filter(F.col("verdict") == "rollback").select("change_id")
+    definitions = (index_catalog.groupBy(*keys)
+                   .agg(F.max_by(F.struct("key_cols", "includes"), F.col("created_at")).alias("_def")))
+    ch = (changes.join(rolled, "change_id", "left_semi").filter(F.col("action").isin("create", "drop"))
+          .join(definitions, keys, "left"))
+    undo = F.when(F.col("action") == "create", F.lit("drop")).otherwise(F.lit("create"))
+    ddl = (F.when(F.col("action") == "create", drop_index_ddl(F.col("table_name"), F.col("index_name")))
+           .when(F.col("_def").isNotNull(), index_ddl(F.col("table_name"), F.col("index_name"),
+                                                      F.col("_def.key_cols"), F.col("_def.includes"))))
+    return ch.select("change_id", *keys, "action", undo.alias("undo_action"), ddl.alias("ddl"),
+                     F.when(ddl.isNull(), F.lit("definition_unknown")).alias("reason"))

@@ -425,16 +425,20 @@ SELECT database_id, table_name, index_name, key_cols, (row_count * width // 1024
 FROM w
 """
 
-_QUOTE = ("CASE WHEN regexp_full_match({n}, '[A-Za-z_][A-Za-z0-9_]*') THEN {n} "
-          "ELSE '[' || replace({n}, ']', ']]') || ']' END")
+# Bracket a name that is not a plain identifier, doubling any closing bracket (DuckDB).
+QUOTED_NAME_SQL = ("CASE WHEN regexp_full_match({n}, '[A-Za-z_][A-Za-z0-9_]*') THEN {n} "
+                   "ELSE '[' || replace({n}, ']', ']]') || ']' END")
 
 RENDER_INDEX_DDL_SQL = f"""
 SELECT database_id, table_name, index_name,
-       'CREATE NONCLUSTERED INDEX ' || {_QUOTE.format(n='index_name')} || ' ON dbo.' || {_QUOTE.format(n='table_name')}
-       || '(' || array_to_string(list_transform(key_cols, lambda k: {_QUOTE.format(n='k.name')}
+       'CREATE NONCLUSTERED INDEX ' || {QUOTED_NAME_SQL.format(n='index_name')} || ' ON dbo.'
+       || {QUOTED_NAME_SQL.format(n='table_name')}
+       || '(' || array_to_string(list_transform(key_cols, lambda k: {QUOTED_NAME_SQL.format(n='k.name')}
                                                  || CASE WHEN k.descending THEN ' DESC' ELSE '' END), ', ') || ')'
        || CASE WHEN len(includes) > 0
-               THEN ' INCLUDE (' || array_to_string(list_transform(includes, lambda x: {_QUOTE.format(n='x')}), ', ') || ')'
+               THEN ' INCLUDE ('
+                    || array_to_string(list_transform(includes, lambda x: {QUOTED_NAME_SQL.format(n='x')}), ', ')
+                    || ')'
                ELSE '' END
        || ';' AS ddl
 FROM ({CANDIDATES_FROM_HINTS_SQL})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tuneloop.functions.time import ts_lit
 from tuneloop.operators import evaluate as ev
 from tuneloop.operators import telemetry as tm
+from tuneloop.plans.advice import QUOTED_NAME_SQL, write_scripts
 from tuneloop.session import new_path, shared_dir
 from tuneloop.sources.tables import scan_table
 
@@ -55,6 +56,23 @@ def evaluate_trials(spark: SparkSession, root: str, as_of=AS_OF, trial_days: int
     return verdicts
 
 
+def rollback_script(spark: SparkSession, root: str, as_of=AS_OF, trial_days: int = 7, min_executions: int = 10,
+                    out: str | None = None) -> DataFrame:
+    """Undo statements for the changes judged ``rollback``, written as one UTF-8 script per database.
+
+    Returns the statements with the change each undoes; a new version of the
+    scripts goes under ``out``.
+    """
+    changes = scan_table(spark, root, "index_changes")
+    report = _report(spark, root)
+    verdicts = ev.evaluate_trials(changes, report, ev.detect_regressions(report, min_executions=min_executions),
+                                  as_of, trial_days, min_executions)
+    statements = ev.rollback_statements(verdicts, changes, scan_table(spark, root, "index_catalog"))
+    write_scripts(statements.filter(F.col("ddl").isNotNull()).select("database_id", "index_name", "ddl"),
+                  out or new_path(spark, "rollback_scripts"))
+    return statements
+
+
 def predicted_vs_actual(spark: SparkSession, root: str) -> DataFrame:
     return ev.predicted_vs_actual(scan_table(spark, root, "index_changes"), _report(spark, root))
 
@@ -148,3 +166,32 @@ SELECT c.change_id, c.database_id, c.index_name, c.predicted_saving_pct,
        CASE WHEN s.base <> 0 THEN 100 * s.saved / s.base END - c.predicted_saving_pct AS error_pct
 FROM index_changes c LEFT JOIN s ON s.change_id = c.change_id
 """
+
+ROLLBACK_SCRIPT_SQL = f"""
+WITH v AS ({EVALUATE_TRIALS_SQL}),
+d AS (SELECT database_id, table_name, index_name, arg_max(key_cols, created_at) AS key_cols,
+             arg_max(includes, created_at) AS includes
+      FROM index_catalog GROUP BY ALL),
+c AS (SELECT x.change_id, x.database_id, x.table_name, x.index_name, x.action, d.key_cols, d.includes,
+             d.index_name IS NOT NULL AS known
+      FROM index_changes x LEFT JOIN d ON d.database_id = x.database_id AND d.table_name = x.table_name
+       AND d.index_name = x.index_name
+      WHERE x.action IN ('create', 'drop') AND x.change_id IN (SELECT change_id FROM v WHERE verdict = 'rollback')),
+s AS (SELECT *, CASE WHEN action = 'create'
+                     THEN 'DROP INDEX ' || {QUOTED_NAME_SQL.format(n='index_name')} || ' ON dbo.'
+                          || {QUOTED_NAME_SQL.format(n='table_name')} || ';'
+                     WHEN known
+                     THEN 'CREATE NONCLUSTERED INDEX ' || {QUOTED_NAME_SQL.format(n='index_name')} || ' ON dbo.'
+                          || {QUOTED_NAME_SQL.format(n='table_name')} || '('
+                          || array_to_string(list_transform(key_cols, lambda k: {QUOTED_NAME_SQL.format(n='k.name')}
+                                             || CASE WHEN k.descending THEN ' DESC' ELSE '' END), ', ') || ')'
+                          || CASE WHEN len(coalesce(includes, [])) > 0
+                                  THEN ' INCLUDE (' || array_to_string(list_transform(includes,
+                                       lambda i: {QUOTED_NAME_SQL.format(n='i')}), ', ') || ')' ELSE '' END || ';'
+                END AS ddl
+      FROM c)
+SELECT change_id, database_id, table_name, index_name, action,
+       CASE WHEN action = 'create' THEN 'drop' ELSE 'create' END AS undo_action, ddl,
+       CASE WHEN ddl IS NULL THEN 'definition_unknown' END AS reason
+FROM s
+"""
