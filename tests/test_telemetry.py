@@ -10,6 +10,7 @@ from tuneloop import schemas
 from tuneloop.operators import telemetry as tm
 from tuneloop.session import new_path
 from tuneloop.sources import feature_store as fs
+from tuneloop.sources import versions
 from tuneloop.sources.tables import scan_table
 
 T0 = dt.datetime(2025, 11, 10)
@@ -114,3 +115,36 @@ def test_feature_store_reload_is_idempotent_and_overlap_replaces(spark, sf001, s
                       .filter((F.col("interval_start") >= "2025-11-01") & (F.col("interval_start") < "2025-11-06"))
                       .collect()))
     assert sorted(map(tuple, fs.read_store(spark, store).collect())) == full
+
+
+def _stats_rows(spark, rows):
+    return spark.createDataFrame(
+        [(1, q, 1, dt.datetime.fromisoformat(t), dt.date.fromisoformat(t[:10]), n, n * 10, None, None, 0)
+         for q, t, n in rows], schemas.INTERVAL_STATS)
+
+
+def test_stream_store_rewrites_only_the_hours_a_batch_touches(spark):
+    store = new_path(spark, "hourly_store")
+    first = [(1, "2025-11-01 10:00:00", 2), (2, "2025-11-01 10:15:00", 1), (1, "2025-11-01 11:30:00", 4)]
+    fs.upsert(spark, store, _stats_rows(spark, first), hour_of="interval_start", split_hours=True)
+    ten, eleven = f"{store}/day=2025-11-01/hour=10", f"{store}/day=2025-11-01/hour=11"
+    before_ten, before_eleven = versions.list_files(spark, ten), versions.list_files(spark, eleven)
+    assert before_ten and before_eleven
+    fs.upsert(spark, store, _stats_rows(spark, [(1, "2025-11-01 11:30:00", 5), (3, "2025-11-01 11:45:00", 1)]),
+              hour_of="interval_start", split_hours=True)
+    assert versions.list_files(spark, ten) == before_ten and versions.list_files(spark, eleven) != before_eleven
+    got = {(r.query_id, r.interval_start.hour, r.interval_start.minute): r.executions
+           for r in fs.read_store(spark, store).collect()}
+    assert got == {(1, 10, 0): 2, (2, 10, 15): 1, (1, 11, 30): 5, (3, 11, 45): 1}
+    fs.replace_days(spark, store, _stats_rows(spark, [(1, "2025-11-01 10:00:00", 7)]))
+    assert versions.list_dirs(spark, f"{store}/day=2025-11-01")
+    assert {r.executions for r in fs.read_store(spark, store).filter("query_id = 1 AND hour(interval_start) = 10")
+            .collect()} == {7}
+
+
+def test_batch_store_keeps_one_partition_per_day(spark):
+    store = new_path(spark, "daily_store")
+    fs.write_feature_store(spark, store, _stats_rows(spark, [(1, "2025-11-01 10:00:00", 2)]))
+    fs.replace_days(spark, store, _stats_rows(spark, [(1, "2025-11-01 10:00:00", 3)]))
+    assert versions.list_dirs(spark, f"{store}/day=2025-11-01") == []
+    assert [r.executions for r in fs.read_store(spark, store).collect()] == [3]

@@ -47,8 +47,8 @@ def repair_late_intervals(spark: SparkSession, root: str, store: str | None = No
                           late_minutes: int = 30) -> DataFrame:
     """Recompute the store's days that received executions later than the stream's lateness bound.
 
-    Each affected day is rebuilt from all of its executions and overwritten as
-    a whole; other days are neither returned nor rewritten.
+    Each affected day is rebuilt from all of its executions and its hours are
+    overwritten; other days are neither returned nor rewritten.
     """
     store = store or new_path(spark, "feature_store")
     executions = _executions(spark, root)

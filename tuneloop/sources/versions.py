@@ -65,3 +65,19 @@ def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath, _ = _fs(spark, path)
     return bool(fs.exists(jpath))
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """The sub-folders of ``path`` (none when it does not exist)."""
+    fs, jpath, _ = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [st.getPath().toString() for st in fs.listStatus(jpath) if st.isDirectory()]
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files directly in ``path`` (none when it does not exist)."""
+    fs, jpath, _ = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isFile())

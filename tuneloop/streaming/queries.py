@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tuneloop import schemas
 from tuneloop.functions.time import instant_to_ntz, ntz_to_instant
-from tuneloop.sources.feature_store import STATS_KEYS, upsert
+from tuneloop.sources.feature_store import STATS_HOUR_OF, STATS_KEYS, upsert
 
 FLUSH = {"processingTime": "900 seconds"}
 
@@ -75,17 +75,21 @@ def _start(out: DataFrame, sink, checkpoint: str, trigger: dict | None, name: st
 
 
 def start_interval_stats(stream: DataFrame, store: str, checkpoint: str, minutes: int = 15,
-                         lateness: str = "30 minutes", trigger: dict | None = None) -> StreamingQuery:
+                         lateness: str = "30 minutes", trigger: dict | None = None,
+                         split_hours: bool = True) -> StreamingQuery:
     """Keep the feature store's intervals up to date from the stream.
 
     Every micro-batch upserts the intervals it changed; an interval is final
     once the watermark has passed its end. ``trigger`` defaults to a flush
-    every 900 seconds.
+    every 900 seconds. A new store splits its days by hour, so each flush
+    rewrites only the hours it changed; ``split_hours=False`` keeps one
+    partition per day, which suits a backfill whose micro-batches span days.
     """
     spark = stream.sparkSession
 
     def sink(batch: DataFrame, _batch_id: int) -> None:
-        _upsert_batch(spark, store, batch, keys=STATS_KEYS)
+        _upsert_batch(spark, store, batch, keys=STATS_KEYS, hour_of=STATS_HOUR_OF,
+                      split_hours=split_hours)
 
     return _start(interval_stats_stream(stream, minutes, lateness), sink, checkpoint, trigger, None)
 
@@ -101,12 +105,13 @@ def hourly_totals_stream(stream: DataFrame, lateness: str = "30 minutes") -> Dat
 
 
 def start_hourly_totals(stream: DataFrame, store: str, checkpoint: str, lateness: str = "30 minutes",
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, split_hours: bool = True) -> StreamingQuery:
+    """Keep hourly totals per query up to date; the store is laid out as ``start_interval_stats``'s."""
     spark = stream.sparkSession
 
     def sink(batch: DataFrame, _batch_id: int) -> None:
         _upsert_batch(spark, store, batch, keys=["database_id", "query_id", "hour_start"],
-                      schema=schemas.HOURLY_QUERY_TOTALS)
+                      schema=schemas.HOURLY_QUERY_TOTALS, hour_of="hour_start", split_hours=split_hours)
 
     return _start(hourly_totals_stream(stream, lateness), sink, checkpoint, trigger, None)
 
