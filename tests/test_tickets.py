@@ -129,3 +129,25 @@ def test_current_matching_equals_filtering_the_current_table(spark, sf001):
         a = sorted(map(tuple, ops.current_matching(raw, cond).collect()))
         b = sorted(map(tuple, ops.current_tickets(raw).filter(cond).collect()))
         assert a == b
+
+
+def test_covering_copy_splits_a_hot_key_and_keeps_index_order(spark):
+    from pyspark.sql import functions as F
+    # Made-up rows for the test: department 3 holds nine rows in ten.
+    rows = [(i, 3 if i % 10 else 1 + i % 7, "Open" if i % 3 else "Closed") for i in range(1, 4001)]
+    df = spark.createDataFrame(rows, "ticket_id long, department_id long, status string")
+    copy = ops.covering_copy(df, [("department_id", True)], ["status"], "ticket_id")
+    # Adaptive execution merges a shuffle this small into one partition; keep
+    # the range partitions as they would stay at real sizes.
+    key_conf = "spark.sql.adaptive.coalescePartitions.enabled"
+    saved = spark.conf.get(key_conf)
+    spark.conf.set(key_conf, "false")
+    try:
+        parts = copy.withColumn("_p", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(key_conf, saved)
+    hot = {r._p for r in parts if r.department_id == 3}
+    assert len(hot) > 1
+    assert sorted(r.ticket_id for r in parts) == list(range(1, 4001))
+    key = [(-r.department_id, r.ticket_id) for r in parts]
+    assert key == sorted(key)

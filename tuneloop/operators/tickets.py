@@ -212,13 +212,17 @@ def merge_ticket_changes(current: DataFrame, batch: DataFrame) -> DataFrame:
 def covering_copy(df: DataFrame, keys, includes, primary_key) -> DataFrame:
     """A narrow copy holding an index's keys, includes and primary key, clustered by the keys.
 
-    ``keys`` is a list of ``(name, descending)``. Range partitioning on the keys
-    keeps rows of one leading-key value together even when that value is hot,
-    and each file is sorted by the keys in their directions.
+    ``keys`` is a list of ``(name, descending)``. Rows are ordered by the keys
+    in their directions and then by the primary key, as the host orders index
+    rows. Every ordering tuple is then unique, so range partitioning can split
+    even a key value that holds most of the rows over many tasks, and each
+    file is sorted in index order.
     """
     names = []
     for c in [k for k, _ in keys] + list(includes) + [primary_key]:
         if c not in names:
             names.append(c)
     order = [F.col(k).desc() if d else F.col(k).asc() for k, d in keys]
+    if primary_key not in [k for k, _ in keys]:
+        order.append(F.col(primary_key).asc())
     return df.select(*names).repartitionByRange(*order).sortWithinPartitions(*order)
