@@ -8,6 +8,7 @@ nor carries an ever-growing plan.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from functools import cached_property
 
@@ -31,6 +32,20 @@ SPAN_END = "2025-12-01 00:00:00"
 PERIOD_START = "2025-11-16 00:00:00"
 
 
+def _calendar_day(value) -> dt.date | None:
+    """The day of a date, datetime or ISO string bound; None when only Spark can read it."""
+    if isinstance(value, dt.datetime):
+        return value.date()
+    if isinstance(value, dt.date):
+        return value
+    if isinstance(value, str):
+        try:
+            return dt.datetime.fromisoformat(value.strip()).date()
+        except ValueError:
+            return None
+    return None
+
+
 class Advisor:
     """One advisory run: the telemetry of ``[start, end)``, decided as of ``as_of``."""
 
@@ -45,6 +60,10 @@ class Advisor:
 
     @cached_property
     def period_days(self) -> int:
+        """Calendar days from start to end; Spark evaluates only bounds given as columns."""
+        start, end = _calendar_day(self.start), _calendar_day(self.end)
+        if start is not None and end is not None:
+            return (end - start).days
         return int(self.spark.range(1).select(
             F.datediff(F.to_date(ts_lit(self.end)), F.to_date(ts_lit(self.start)))).first()[0])
 
