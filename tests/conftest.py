@@ -18,7 +18,7 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tuneloop-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tuneloop-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
