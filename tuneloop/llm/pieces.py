@@ -16,19 +16,34 @@ PIECES = re.compile(rf"[{SPACE}]*[A-Za-z0-9À-ÖØ-öø-ƿ]+(?=[.,{SPACE}])"
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers up to ``limit`` pieces."""
+    """Encodes texts piece by piece and remembers up to ``limit`` pieces.
 
-    def __init__(self, tokenizer: str, limit: int = 300_000):
+    New pieces are encoded in one go, held apart by one of the tokenizer's own
+    special tokens, before and after which it always splits.
+    """
+
+    def __init__(self, tokenizer: str, limit: int = 600_000):
         self.tokenizer, self.limit, self.known = Tokenizer.from_str(tokenizer), limit, {}
+        marks = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items()
+                 if t.special and not (t.lstrip or t.rstrip or t.single_word)]
+        self.mark_id, self.mark = marks[0] if marks else (None, None)
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: list[str]) -> None:
+        joined = [p for p in new if self.mark is not None and self.mark not in p]
+        if joined:
+            ids = self._ids([self.mark + self.mark.join(joined) + self.mark])[0]
+            at, raw = (4 * np.flatnonzero(ids == self.mark_id)).tolist(), ids.tobytes()
+            self.known.update(zip(joined, (raw[i + 4:j] for i, j in zip(at, at[1:]))))
+        alone = [p for p in new if p not in self.known]
+        self.known.update(zip(alone, (x.tobytes() for x in self._ids(alone))))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text, as ``tokenizer.encode`` gives them without special tokens."""
         pieces = [PIECES.findall(t) for t in texts]
-        new = set().union(*pieces) - self.known.keys()
-        if len(self.known) + len(new) > self.limit:
+        if len(self.known) > self.limit:
             self.known.clear()
-            new = set().union(*pieces)
-        new = list(new)
-        for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(encoding.ids, np.uint32).tobytes()
+        self._learn(list(set().union(*pieces) - self.known.keys()))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.uint32) for p in pieces]

@@ -14,17 +14,17 @@ import os
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tuneloop.llm.blocks import pack_block, unpack_block
-from tuneloop.llm.common import chunk_count, read_table, running_total
+from tuneloop.llm.common import chunk_count, read_table, staged
 from tuneloop.llm.pieces import PieceEncoder
 from tuneloop.session import new_path
 
 BLOCK = 4096
 PAGE_IDS = 1 << 20
-PAGE = ("part int, page int, n_ids long, doc_ids array<long>, doc_tokens array<long>, "
+PAGE = ("part int, page int, n_ids long, before long, doc_ids array<long>, doc_tokens array<long>, "
         "block_starts array<long>, blocks binary")
 
 
@@ -40,11 +40,11 @@ def _groups(texts, size: int = 1 << 20):
         yield slice(begin, len(texts))
 
 
-def _page(part: int, page: int, docs: list, ids: list) -> pd.DataFrame:
+def _page(part: int, page: int, before: int, docs: list, ids: list) -> pd.DataFrame:
     flat = np.concatenate(ids)
     packed = [pack_block(flat[i:i + BLOCK]) for i in range(0, len(flat), BLOCK)]
     starts = np.cumsum([0, *map(len, packed[:-1])])
-    return pd.DataFrame({"part": [part], "page": [page], "n_ids": [len(flat)], "doc_ids": [docs],
+    return pd.DataFrame({"part": [part], "page": [page], "n_ids": [len(flat)], "before": [before], "doc_ids": [docs],
                          "doc_tokens": [[len(x) for x in ids]], "block_starts": [starts], "blocks": [b"".join(packed)]})
 
 
@@ -63,7 +63,7 @@ def write_token_file(docs: DataFrame, tokenizer_path: str, path: str, end_id: in
                .repartitionByRange(chunk_count(docs), "doc_id").sortWithinPartitions("doc_id", "text"))
 
     def encode(batches):
-        part, page, held, docs, ids = TaskContext.get().partitionId(), 0, 0, [], []
+        part, page, before, held, docs, ids = TaskContext.get().partitionId(), 0, 0, 0, [], []
         end, encoder = np.array([end_id], np.uint32), PieceEncoder(tokenizer.value)
         for batch in batches:
             names, texts = [None if pd.isna(x) else int(x) for x in batch.doc_id], batch.text.tolist()
@@ -73,29 +73,33 @@ def write_token_file(docs: DataFrame, tokenizer_path: str, path: str, end_id: in
                     ids.append(np.concatenate([found, end]))
                     held += len(ids[-1])
                     if held >= PAGE_IDS:
-                        yield _page(part, page, docs, ids)
-                        page, held, docs, ids = page + 1, 0, [], []
+                        yield _page(part, page, before, docs, ids)
+                        page, before, held, docs, ids = page + 1, before + held, 0, [], []
         if docs:
-            yield _page(part, page, docs, ids)
+            yield _page(part, page, before, docs, ids)
 
     ordered.mapInPandas(encode, PAGE).write.parquet(path)
 
 
 def read_token_file(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of a token file: doc_id, start (ids of all documents before it) and ids."""
+    """The documents of a token file: doc_id, start (ids of all documents before it) and ids.
+
+    A page knows the ids before it in its part of the file, so only one total per part is summed up.
+    """
     pages = spark.read.schema(PAGE).parquet(path)
-    starts = running_total(pages.select("part", "page", "n_ids"), F.col("n_ids"), "page_start", [], "part", ["page"])
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = staged(pages.groupBy("part").agg(F.sum("n_ids").alias("n"))
+                   .select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first")), "token_file_parts")
 
     def decode(batches):
         for batch in batches:
             for p in batch.itertuples():
                 ids = np.concatenate([unpack_block(p.blocks, s) for s in p.block_starts])
                 ends = np.cumsum(p.doc_tokens)
-                yield pd.DataFrame({"doc_id": pd.array(p.doc_ids, "Int64"), "start": p.page_start + ends - p.doc_tokens,
+                yield pd.DataFrame({"doc_id": pd.array(p.doc_ids, "Int64"), "start": p.first + p.before + ends - p.doc_tokens,
                                     "ids": [x.astype("<u4").tobytes() for x in np.split(ids, ends[:-1])]})
 
-    return (pages.join(starts.select("part", "page", "page_start"), ["part", "page"])
-            .mapInPandas(decode, "doc_id long, start long, ids binary"))
+    return (pages.join(parts, "part").mapInPandas(decode, "doc_id long, start long, ids binary"))
 
 
 def token_digests(spark: SparkSession, path: str) -> DataFrame:
