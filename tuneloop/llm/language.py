@@ -112,27 +112,37 @@ def train_language_model(rows: DataFrame, per_language: int = 600, seed: int = 5
     return LanguageModel(np.stack([np.frombuffer(r["profile"], np.float32) for r in got]), [r["lang"] for r in got])
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None, keep: list[str]) -> DataFrame:
-    """Add lang_pred and score to the columns ``keep`` of ``docs``, from whole texts.
+def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """Add lang_pred and score to ``docs``, from whole texts.
 
     A null text, one without any letter, or any text when there is no model gets
-    ``und`` and score 0. Repeated rows are scored alike; an empty table gives an
-    empty result.
+    ``und`` and score 0. Columns of these names are replaced. Repeated rows are scored
+    alike; an empty table gives an empty result.
     """
-    kept = docs.select(*[docs[c] for c in keep], docs["text"].alias("_text"))
-    schema = kept.drop("_text").withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
+    @F.pandas_udf("lang string, score double")
+    def predict(text: pd.Series) -> pd.DataFrame:
+        known = np.array([t is not None and any(map(str.isalpha, t)) for t in text], bool) & (model is not None)
+        lang, score, rows = np.full(len(text), "und", object), np.zeros(len(text)), np.flatnonzero(known)
+        for i in range(0, len(rows), 512):
+            part = rows[i:i + 512]
+            lang[part], score[part] = model.predict(np.stack([profile(t) for t in text.iloc[part]]))
+        return pd.DataFrame({"lang": lang, "score": score})
+
+    found = docs.withColumn("_found", predict("text"))
+    return found.withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
 
-    def predict(batches):
-        for batch in batches:
-            text = batch.pop("_text")
-            known = np.array([t is not None and any(map(str.isalpha, t)) for t in text], bool) & (model is not None)
-            lang, score, rows = np.full(len(batch), "und", object), np.zeros(len(batch)), np.flatnonzero(known)
-            for i in range(0, len(rows), 512):
-                part = rows[i:i + 512]
-                lang[part], score[part] = model.predict(np.stack([profile(t) for t in text.iloc[part]]))
-            yield batch.assign(lang_pred=lang, score=score)
 
-    return kept.mapInPandas(predict, schema)
+def in_known_language(docs: DataFrame, least: float = 0.2) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the languages they name, learned from their own lang column.
+
+    Texts without letters go, and those whose best language scores below ``least``.
+    Without any named language only texts without letters go.
+    """
+    model = train_language_model(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    named = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["text"])
+    return identify_languages(named, model).filter((F.col("lang_pred") != "und") & (F.col("score") >= least)).select("row.*")
 
 
 def held_out_id(column: str, parts: int) -> F.col:
@@ -144,4 +154,4 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
     docs = read_table(spark, root, "documents").withColumn("held_out", held_out_id("doc_id", 4))
     model = train_language_model(docs.filter(~F.col("held_out")))
-    return identify_languages(docs, model, ["doc_id", "held_out"])
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")

@@ -49,7 +49,7 @@ def mix_sources(docs: DataFrame, weigh=cycle_weights, share: float = 1.5, max_re
     """Lay out the mix. Returns ``(sized, plan)``.
 
     ``sized`` has a row for each row of ``docs`` (doc_id, text, source): row_id,
-    doc_id, source, size (words), source_size and target. ``plan`` has a row for
+    row_key (a hash of the row), doc_id, source, size (words), source_size and target. ``plan`` has a row for
     each piece of a document that the mix takes: slot, row_id, epoch (0 for its
     first use), at (place in its block) and words. ``weigh`` maps the list of
     sources to their weights; the sources are a catalogue with one entry each
@@ -62,6 +62,7 @@ def mix_sources(docs: DataFrame, weigh=cycle_weights, share: float = 1.5, max_re
     spark = docs.sparkSession
     order = F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"])
     rows = staged(docs.select(F.monotonically_increasing_id().alias("row_id"), docs["doc_id"], docs["source"],
+                              F.xxhash64("doc_id", "source", "text").alias("row_key"),
                               F.coalesce(F.regexp_count(docs["text"], F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                               order.alias("_order")), "mix_sizes")
     catalogue = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
@@ -89,7 +90,7 @@ def mix_sources(docs: DataFrame, weigh=cycle_weights, share: float = 1.5, max_re
                            (end - begin).alias("words"))
     plan = (pieces.join(slots, pieces["source"].eqNullSafe(slots["_source"]) & (pieces["block"] == slots["_rank"]))
             .select("slot", "row_id", "epoch", "at", "words"))
-    return sized.select("row_id", "doc_id", "source", "size", "source_size", "target"), plan
+    return sized.select("row_id", "row_key", "doc_id", "source", "size", "source_size", "target"), plan
 
 
 def _schedule(spark: SparkSession, targets: dict, block_words: int) -> DataFrame:
@@ -129,6 +130,20 @@ def taken_words(docs: DataFrame, **options) -> DataFrame:
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 
 
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` as often as the mix uses them: a use counts when it takes at least half of the words.
+
+    Texts without words are never used. Columns stay as they are.
+    """
+    sized, plan = mix_sources(docs, **options)
+    uses = plan.groupBy("row_id", "epoch").agg(F.sum("words").alias("words")).join(sized, "row_id")
+    uses = uses.filter("2 * words >= size").groupBy("row_key").agg(F.count("*").alias("_uses"), F.countDistinct("row_id").alias("_rows"))
+    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "source", "text"))
+    used = keyed.join(uses, keyed["_row_key"] == uses["row_key"])
+    times = F.explode(F.sequence(F.lit(1), F.ceil(F.col("_uses") / F.col("_rows"))))
+    return used.withColumn("_time", times).select(*[keyed[c] for c in docs.columns])
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a 150% mix of all sources takes."""
     return taken_words(read_table(spark, root, "documents"))

@@ -227,8 +227,8 @@ def linked_sets(texts: DataFrame, clusters: DataFrame, words: int, percent: int)
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents (doc_id, text) linked by a Jaccard similarity of ``percent`` or more of their shingles.
 
-    Returns row_key (a hash of id and text), doc_id, n_shingles and component_id, the
-    smallest doc_id that links reach. Words are runs of anything but ASCII white space,
+    Returns row_key (a hash of id and text), group_key (shared by linked documents),
+    doc_id, n_shingles and component_id, the smallest doc_id that links reach. Words are runs of anything but ASCII white space,
     A-Z lower-cased. A document without words or text links with nothing and is its own
     component, as is every row of an empty class; repeated rows and ids are joined by
     their texts; a component of null ids has a null id; an empty table stays empty.
@@ -251,10 +251,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .withColumn("label", F.coalesce("label", "set_key")))
     smallest = rows.filter("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return rows.join(smallest, "label", "left").select(
-        "row_key", "doc_id", "n_shingles",
+        "row_key", F.when(F.col("n_shingles") > 0, F.col("label")).alias("group_key"), "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` but for near duplicates: of each group the one with the smallest id stays.
+
+    Repeated rows count as one; documents without words all stay.
+    """
+    groups = near_duplicates(docs, words, percent)
+    first = F.min(F.struct("doc_id", "row_key"))["row_key"].alias("_kept")
+    kept = (groups.filter("n_shingles > 0").groupBy("group_key").agg(first).select("_kept")
+            .union(groups.filter("n_shingles = 0").select("row_key")))
+    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
+    return (keyed.join(kept, F.col("_row_key") == kept["_kept"], "left_semi").dropDuplicates(["_row_key"])
+            .drop("_row_key"))
+
+
 def document_components(spark: SparkSession, root: str) -> DataFrame:
     """All documents grouped by a similarity of nine tenths of their three-word shingles."""
-    return near_duplicates(read_table(spark, root, "documents"), words=3, percent=90).drop("row_key")
+    return near_duplicates(read_table(spark, root, "documents"), words=3, percent=90).drop("row_key", "group_key")
