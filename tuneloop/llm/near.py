@@ -110,10 +110,20 @@ def _stars(signature: np.ndarray, owner: np.ndarray):
     return signature[first], owner[first], edges
 
 
+def _spanning(edges: np.ndarray) -> np.ndarray:
+    """As few edges with the same connected parts: from each node, in order, to the smallest of its part."""
+    nodes, at = np.unique(edges, return_inverse=True)
+    at = at.reshape(2, -1)
+    label = local_components(len(nodes), at[0], at[1])
+    other = np.flatnonzero(label != np.arange(len(nodes)))
+    return np.stack([nodes[other], nodes[label[other]]])
+
+
 def candidate_edges(sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """Edges (a, b) that join all set keys sharing a signature, one star for each signature.
+    """Edges (a, b) that connect all set keys sharing a signature.
 
-    A task joins the sets of its own documents first and passes on one owner per signature.
+    A task connects the sets of its own documents first and passes on each signature
+    once, in the name of one set for each connected part.
     """
     buckets = shuffle_partitions(sets.sparkSession)
     schema = "bucket int, signature binary, owner binary, a binary, b binary"
@@ -129,6 +139,10 @@ def candidate_edges(sets: DataFrame, words: int, percent: int) -> DataFrame:
                     owners.append(np.full(len(found[-1]), name))
         if found:
             signature, owner, edges = _stars(np.concatenate(found), np.concatenate(owners))
+            edges = _spanning(edges)
+            if edges.shape[1]:
+                at = np.searchsorted(edges[0], owner).clip(max=edges.shape[1] - 1)
+                owner = np.where(edges[0][at] == owner, edges[1][at], owner)
             home = (signature % U(buckets)).astype(np.int64)
             order = np.argsort(home, kind="stable")
             rows = [(int(home[k[0]]), signature[k].tobytes(), owner[k].tobytes(), b"", b"")
@@ -138,7 +152,8 @@ def candidate_edges(sets: DataFrame, words: int, percent: int) -> DataFrame:
 
     def join(frame: pd.DataFrame) -> pd.DataFrame:
         edges = _stars(np.frombuffer(b"".join(frame.signature), U), np.frombuffer(b"".join(frame.owner), np.int64))[2]
-        return pd.DataFrame({c: np.r_[edges[i], np.frombuffer(b"".join(frame[c]), np.int64)] for i, c in enumerate("ab")})
+        passed = np.stack([np.frombuffer(b"".join(frame[c]), np.int64) for c in "ab"])
+        return pd.DataFrame(_spanning(np.hstack([edges, passed])).T, columns=["a", "b"])
 
     return sets.select("text").mapInPandas(sign, schema).groupBy("bucket").applyInPandas(join, "a long, b long")
 
