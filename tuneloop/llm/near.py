@@ -24,9 +24,10 @@ from tuneloop.llm.graph import connected_components, local_components
 from tuneloop.llm.keys import SpanKeys, mixed
 
 U = np.uint64
-PARTS, SEEDS = 3, 8
+PARTS, SPARE, SEEDS = 3, 1, 8
 BLOCK = 1 << 20
 PIECE = 1 << 20
+HELD = 1 << 21
 
 
 def shingle_sets(texts, words: int):
@@ -58,44 +59,47 @@ def set_key(keys: np.ndarray) -> int:
     return int(mixed(np.array([mixed(keys ^ U(0x5BD1E995)).sum(dtype=U) + U(len(keys))]))[0].astype(np.int64))
 
 
-def size_band(size: int, percent: int) -> tuple[int, int]:
-    """The number of the band that a set size falls in, and the largest size of the next band."""
+def size_band(size: int, percent: int) -> tuple[int, int, int]:
+    """The number of the band that a set size falls in, its largest size and that of the next band."""
     band, low = 0, 1
     while True:
         high = low * 100 // percent
         if size <= high:
-            return band, (high + 1) * 100 // percent
+            return band, high, (high + 1) * 100 // percent
         band, low = band + 1, high + 1
 
 
 def signatures(keys: np.ndarray, percent: int) -> np.ndarray:
     """The PartEnum signatures of a set for its own size band and the next one.
 
-    Where a chosen part of the domain holds nothing of the set, the set also gets the
-    signatures of another division of the domain, since empty parts tell nothing.
+    Empty parts tell nothing and give no signature. There are a few groups more than
+    differences can spoil, so some similar pair of groups is full unless the set has more
+    groups with empty choices than that; then it also gets the signatures of another
+    division of the domain, as does any set similar to it that was not found yet.
     """
-    spare = 1 if percent >= 85 else 2
-    band, above = size_band(len(keys), percent)
+    band, own, above = size_band(len(keys), percent)
     found = []
-    for tag, largest in ((band, above * percent // 100 + 1), (band + 1, above)):
+    for tag, largest in ((band, own), (band + 1, above)):
         differences = 2 * (100 - percent) * largest // (100 + percent)
         if not differences:
             continue
-        groups = -(-(differences + 1) // (spare + 1))
+        groups = -(-(differences + 1) // (SPARE + 1))
+        extra = groups // 16
+        groups += extra
         for seed in range(SEEDS):
             spread = mixed(keys + U(seed * 0x632BE5AB + 1))
             part = ((spread >> U(16)) % U(groups * PARTS)).astype(np.int64)
             sums, sizes = np.zeros(groups * PARTS, U), np.bincount(part, minlength=groups * PARTS).reshape(groups, PARTS)
             np.add.at(sums, part, spread)
-            sums, empty = sums.reshape(groups, PARTS), False
-            for n, chosen in enumerate(combinations(range(PARTS), PARTS - spare)):
+            sums, hollow = sums.reshape(groups, PARTS), np.zeros(groups, bool)
+            for n, chosen in enumerate(combinations(range(PARTS), PARTS - SPARE)):
                 chosen = list(chosen)
                 full = sizes[:, chosen].sum(1) > 0
-                empty |= not full.all()
+                hollow |= ~full
                 name = np.arange(groups, dtype=U) * U(8) + U(n) + U((tag * SEEDS + seed + 1) << 32)
                 signature = mixed(mixed(sums[:, chosen].sum(1, dtype=U)) + name)
                 found.append(signature if seed == SEEDS - 1 else signature[full])
-            if not empty:
+            if hollow.sum() <= extra:
                 break
     return np.concatenate(found) if found else np.zeros(0, U)
 
@@ -128,8 +132,21 @@ def candidate_edges(sets: DataFrame, words: int, percent: int) -> DataFrame:
     buckets = shuffle_partitions(sets.sparkSession)
     schema = "bucket int, signature binary, owner binary, a binary, b binary"
 
+    def connect(found: list, owners: list) -> pd.DataFrame:
+        signature, owner, edges = _stars(np.concatenate(found), np.concatenate(owners))
+        edges = _spanning(edges)
+        if edges.shape[1]:
+            at = np.searchsorted(edges[0], owner).clip(max=edges.shape[1] - 1)
+            owner = np.where(edges[0][at] == owner, edges[1][at], owner)
+        home = (signature % U(buckets)).astype(np.int64)
+        order = np.argsort(home, kind="stable")
+        rows = [(int(home[k[0]]), signature[k].tobytes(), owner[k].tobytes(), b"", b"")
+                for k in np.split(order, np.flatnonzero(np.diff(home[order])) + 1) if len(k)]
+        rows += [(i // 4096 % buckets, b"", b"", *(x[i:i + 4096].tobytes() for x in edges)) for i in range(0, edges.shape[1], 4096)]
+        return pd.DataFrame(rows, columns=["bucket", "signature", "owner", "a", "b"])
+
     def sign(batches):
-        known, found, owners = set(), [], []
+        known, found, owners, held = set(), [], [], 0
         for batch in batches:
             for keys in shingle_sets(batch.text.tolist(), words):
                 name = set_key(keys)
@@ -137,18 +154,12 @@ def candidate_edges(sets: DataFrame, words: int, percent: int) -> DataFrame:
                     known.add(name)
                     found.append(signatures(keys, percent))
                     owners.append(np.full(len(found[-1]), name))
+                    held += len(found[-1])
+                if held >= HELD:
+                    yield connect(found, owners)
+                    found, owners, held = [], [], 0
         if found:
-            signature, owner, edges = _stars(np.concatenate(found), np.concatenate(owners))
-            edges = _spanning(edges)
-            if edges.shape[1]:
-                at = np.searchsorted(edges[0], owner).clip(max=edges.shape[1] - 1)
-                owner = np.where(edges[0][at] == owner, edges[1][at], owner)
-            home = (signature % U(buckets)).astype(np.int64)
-            order = np.argsort(home, kind="stable")
-            rows = [(int(home[k[0]]), signature[k].tobytes(), owner[k].tobytes(), b"", b"")
-                    for k in np.split(order, np.flatnonzero(np.diff(home[order])) + 1) if len(k)]
-            rows += [(i % buckets, b"", b"", *(x[i:i + 4096].tobytes() for x in edges)) for i in range(0, edges.shape[1], 4096)]
-            yield pd.DataFrame(rows, columns=["bucket", "signature", "owner", "a", "b"])
+            yield connect(found, owners)
 
     def join(frame: pd.DataFrame) -> pd.DataFrame:
         edges = _stars(np.frombuffer(b"".join(frame.signature), U), np.frombuffer(b"".join(frame.owner), np.int64))[2]
