@@ -27,7 +27,7 @@ U = np.uint64
 PARTS, SPARE, SEEDS = 3, 1, 8
 BLOCK = 1 << 20
 PIECE = 1 << 20
-HELD = 1 << 21
+HELD = 1 << 19
 
 
 def shingle_sets(texts, words: int):

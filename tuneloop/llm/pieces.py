@@ -22,7 +22,7 @@ class PieceEncoder:
     special tokens, before and after which it always splits.
     """
 
-    def __init__(self, tokenizer: str, limit: int = 600_000):
+    def __init__(self, tokenizer: str, limit: int = 250_000):
         self.tokenizer, self.limit, self.known = Tokenizer.from_str(tokenizer), limit, {}
         marks = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items()
                  if t.special and not (t.lstrip or t.rstrip or t.single_word)]

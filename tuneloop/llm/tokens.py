@@ -23,7 +23,7 @@ from tuneloop.llm.pieces import PieceEncoder
 from tuneloop.session import new_path
 
 BLOCK = 4096
-PAGE_IDS = 1 << 20
+PAGE_IDS = 1 << 18
 PAGE = ("part int, page int, n_ids long, before long, doc_ids array<long>, doc_tokens array<long>, "
         "block_starts array<long>, blocks binary")
 
