@@ -108,7 +108,7 @@ def _schedule(spark: SparkSession, targets: dict, block_words: int) -> DataFrame
     sources = spark.createDataFrame(bounds, schema)
     point = (F.col("id") + 1) * F.lit(GOLDEN)
     numbered = spark.createDataFrame([(float(i), b[0]) for i, b in enumerate(bounds)], "_number double, _source string")
-    stretch = Bucketizer(splits=[-math.inf, *(b[2] for b in bounds[:-1]), math.inf],
+    stretch = Bucketizer(splits=[-math.inf, *([b[2] for b in bounds[:-1]] or [1.0]), math.inf],
                          inputCol="_point", outputCol="_number")
     bits = bucket_bits(total)
     drawn = stretch.transform(spark.range(total).withColumn("_point", point - F.floor(point))

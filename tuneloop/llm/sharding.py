@@ -40,7 +40,7 @@ def _sample_quantiles(rows: DataFrame, total: int, ranges: int) -> list[float]:
 
 
 def _ranged(rows: DataFrame, cuts: list[float]) -> DataFrame:
-    splits = [-math.inf, *cuts, math.inf]
+    splits = [-math.inf, *(cuts or [0.0]), math.inf]
     return Bucketizer(splits=splits, inputCol="key", outputCol="_range").transform(rows).withColumn(
         "_range", F.col("_range").cast("long"))
 
