@@ -44,8 +44,18 @@ def test_unsupported_shapes_are_flagged():
     for text, reason in [("select a from t where x = 1 or y = 2", "or"),
                          ("select * from t where id in (select id from u)", "subquery"),
                          ("exec dbo.usp_housekeeping @days = 3", "procedure")]:
-        (row,) = read_access(normalize_sql_text(text))
-        assert not row["supported"] and row["reason"] == reason
+        rows = read_access(normalize_sql_text(text))
+        assert rows and all(not row["supported"] and row["reason"] == reason for row in rows)
+    assert [row["table"] for row in read_access("select * from t where id in (select id from dbo.u)")] == ["t", "u"]
+    assert all(row["reason"] != "subquery" for row in read_access("select selectedat from t where a = ?"))
+
+
+def test_literals_and_comments_do_not_mix(spark):
+    cases = {"select '" + "x''" * 25_000 + "'": "select ?", "select a where b = '/*x' and c = 1 /* it's */": "select a where b = ? and c = ?",
+             "select 1e5, 0x1F, .5, 2.5E-3, a1, t.5x": "select ?, ?, ?, ?, a1, t.5x"}
+    table = spark.createDataFrame(list(cases.items()), "text string, want string")
+    for row in table.withColumn("got", normalize_sql(F.col("text"))).collect():
+        assert row.got == row.want == normalize_sql_text(row.text)
 
 
 def test_write_statements():

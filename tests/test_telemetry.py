@@ -148,3 +148,10 @@ def test_batch_store_keeps_one_partition_per_day(spark):
     fs.replace_days(spark, store, _stats_rows(spark, [(1, "2025-11-01 10:00:00", 3)]))
     assert versions.list_dirs(spark, f"{store}/day=2025-11-01") == []
     assert [r.executions for r in fs.read_store(spark, store).collect()] == [3]
+
+
+def test_windows_widen_to_whole_intervals(spark):
+    from tuneloop.functions.time import whole_intervals
+    low, high = whole_intervals("2025-11-03 10:07:00", "2025-11-03 12:00:01")
+    row = spark.range(1).select(low.cast("string").alias("low"), high.cast("string").alias("high")).first()
+    assert (row.low, row.high) == ("2025-11-03 10:00:00", "2025-11-03 12:15:00")

@@ -12,11 +12,14 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Normalisation steps, in order: (pattern, replacement).
+_STRING = r"'[^']*+(?:''[^']*+)*+'"
+
+# Normalisation steps, in order: (pattern, replacement). The first reads strings and
+# comments from left to right, so neither is looked for inside the other.
 NORMALIZE_STEPS = [
-    (r"(?s)/\*.*?\*/", ""),                                   # block comments
-    (r"(?:\b[Nn])?'(?:[^']|'')*'", "?"),                      # string literals, optional N prefix
-    (r"(?<![\w@#$.])\d+(?:\.\d+)?(?![\w.])", "?"),            # numbers standing alone
+    (rf"(?s)({_STRING})|/\*.*?\*/", "$1"),                    # block comments
+    (rf"(?:\b[Nn])?{_STRING}", "?"),                          # string literals, optional N prefix
+    (r"(?<![\w@#$.])(?:0[xX][0-9A-Fa-f]+|(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)(?![\w.])", "?"),  # numbers
     (r"\(\s*\?(?:\s*,\s*\?)*\s*\)", "(?)"),                   # a list of only literals
 ]
 
@@ -37,7 +40,7 @@ def normalize_sql_text(text: str | None) -> str | None:
         return None
     out = text
     for pattern, repl in NORMALIZE_STEPS:
-        out = re.sub(pattern, repl, out)
+        out = re.sub(pattern, repl.replace("$1", r"\1"), out)
     out = out.lower()
     out = re.sub(r"\s+", " ", out)
     return re.sub(r"^\s+|[\s;]+$", "", out)
@@ -110,18 +113,20 @@ def read_access(pattern: str | None):
 
     Reads AND-only SELECT (with inner joins, grouping and ordering), INSERT ...
     VALUES, UPDATE ... SET ... WHERE and DELETE ... WHERE. Anything else (OR,
-    subqueries, procedure calls, SELECT *) is returned as one unsupported row
-    with a reason. Names are as written, lower case; tables are unqualified.
+    subqueries, procedure calls, SELECT *) is returned unsupported, with a reason:
+    one row for each table it names, or one without a table. Names are as written, lower case; tables are unqualified.
     """
     if pattern is None:
         return []
     s = pattern.strip()
 
     def unsupported(reason, table=None):
-        return [dict(table=table, kind=s.split(" ", 1)[0] if s else None, equality=[], ranges=[], sort=[],
-                     outputs=[], written=[], supported=False, reason=reason)]
+        named = [_last(t) for t in re.findall(rf"\b(?:from|join|into|update)\s+({_TABLE})", s)]
+        return [dict(table=t, kind=s.split(" ", 1)[0] if s else None, equality=[], ranges=[], sort=[],
+                     outputs=[], written=[], supported=False, reason=reason)
+                for t in ([table] if table else list(dict.fromkeys(named)) or [None])]
 
-    if s.count("select") > 1 or re.search(r"\(\s*select\b", s):
+    if len(re.findall(r"\bselect\b", s)) > 1 or re.search(r"\(\s*select\b", s):
         return unsupported("subquery")
     if re.search(r"\bor\b", s):
         return unsupported("or")

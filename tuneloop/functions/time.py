@@ -53,3 +53,11 @@ def ntz_to_instant(col: Column) -> Column:
 def instant_to_ntz(col: Column) -> Column:
     """The UTC wall time of an instant, as ``timestamp_ntz``."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(col), F.expr(_EPOCH))
+
+
+def whole_intervals(start, end, minutes: int = 15) -> tuple[Column, Column]:
+    """The window ``[start, end)`` widened to whole intervals of ``minutes``."""
+    step = int(minutes) * 60_000_000
+    low = F.floor(epoch_micros(ts_lit(start)) / step) * step
+    high = F.ceil(epoch_micros(ts_lit(end)) / step) * step
+    return tuple(F.timestamp_add("MICROSECOND", x, F.expr(_EPOCH)) for x in (low, high))

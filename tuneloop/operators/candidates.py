@@ -64,7 +64,7 @@ def candidates_from_hints(hints: DataFrame) -> DataFrame:
     h = latest_hints(hints)
     names = F.array_distinct(F.concat(F.coalesce("equality_cols", empty_names()),
                                       F.slice(F.coalesce("range_cols", empty_names()), 1, 1)))
-    rest = F.concat(F.slice(F.coalesce("range_cols", empty_names()), 2, 1_000_000),
+    rest = F.concat(F.slice(F.coalesce("range_cols", empty_names()), F.lit(2), F.greatest(F.size("range_cols"), F.lit(1))),
                     F.coalesce("include_cols", empty_names()))
     c = (h.select("database_id", "table_name", ascending_keys(names).alias("key_cols"),
                   rest.alias("includes"), F.concat(F.lit("hint:"), F.col("hint_id").cast("string")).alias("origin"))
@@ -109,7 +109,7 @@ def primary_columns(column_stats: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set("column_name")).alias("primary_cols")))
 
 
-def costly_patterns(costs: DataFrame, min_share: float = 0.01) -> DataFrame:
+def costly_patterns(costs: DataFrame, min_share: float = 0.0) -> DataFrame:
     """Patterns taking at least ``min_share`` of their database's total duration."""
     db_totals = costs.groupBy("database_id").agg(F.sum("total_duration_us").alias("_db_total"))
     share = F.try_divide(F.col("total_duration_us").cast("double"), F.col("_db_total"))
@@ -117,7 +117,7 @@ def costly_patterns(costs: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def candidates_from_queries(access: DataFrame, costs: DataFrame, column_stats: DataFrame,
-                            min_share: float = 0.01) -> DataFrame:
+                            min_share: float = 0.0) -> DataFrame:
     """One candidate per costly statement pattern and table it reads; origins are 'query:<id>'."""
     costly = costly_patterns(costs, min_share).select("database_id", "pattern_text")
     shaped = query_index_shape(access.join(costly, ["database_id", "pattern_text"], "left_semi"),

@@ -37,8 +37,9 @@ def proactive_recommendations(scored: DataFrame, coverage: DataFrame, best: Data
 def decide_actions(picks: DataFrame, proactive: DataFrame, usage: DataFrame, index_catalog: DataFrame) -> DataFrame:
     """Ranked actions per database.
 
-    create: a greedy pick, or a candidate flagged proactive, when the mean of
-    its current and projected score is positive (strongest first); drop: an
+    create: the greedy picks in the order of their own scores, each net of the
+    picks before it, then candidates flagged proactive whose mean of current and
+    projected score is positive (strongest first); drop: an
     existing index with writes and no reads in the period (most writes first);
     keep: every other existing index (by name).
     """
@@ -50,12 +51,14 @@ def decide_actions(picks: DataFrame, proactive: DataFrame, usage: DataFrame, ind
                .select(*KEYS, "key_cols", "includes", "score", "projected_score",
                        F.lit(None).cast("double").alias("predicted_saving_pct"),
                        F.lit("projected_load").alias("reason")))
-    mean = (F.col("score") + F.coalesce(F.col("projected_score"), F.col("score"))) / 2
-    creates = (picked.unionByName(flagged).withColumn("_mean", mean).filter(F.col("_mean") > 0)
+    mean = (F.col("score") + F.col("projected_score")) / 2
+    creates = (picked.withColumn("_mean", F.col("score").cast("double"))
+               .unionByName(flagged.withColumn("_mean", mean.cast("double"))).filter(F.col("_mean") > 0)
                .select(*KEYS, F.lit("create").alias("action"), "key_cols", "includes",
                        F.col("_mean").alias("score"), "predicted_saving_pct", "reason",
                        F.lit(None).cast("bigint").alias("reads"), F.lit(None).cast("bigint").alias("writes"),
-                       F.lit(0).alias("_order"), (-F.col("_mean")).cast("double").alias("_strength")))
+                       F.when(F.col("reason") == "greedy_pick", 0).otherwise(1).alias("_order"),
+                       (-F.col("_mean")).cast("double").alias("_strength")))
     existing = (index_catalog.select(*KEYS, "key_cols", "includes")
                 .join(usage.select("database_id", "index_name", "reads", "writes"),
                       ["database_id", "index_name"], "left"))
@@ -65,7 +68,7 @@ def decide_actions(picks: DataFrame, proactive: DataFrame, usage: DataFrame, ind
         F.coalesce("includes", empty_names()).alias("includes"), F.lit(None).cast("double").alias("score"),
         F.lit(None).cast("double").alias("predicted_saving_pct"),
         F.when(unused, F.lit("writes_without_reads")).otherwise(F.lit("in_use")).alias("reason"),
-        "reads", "writes", F.when(unused, F.lit(1)).otherwise(F.lit(2)).alias("_order"),
+        "reads", "writes", F.when(unused, F.lit(2)).otherwise(F.lit(3)).alias("_order"),
         F.when(unused, -F.col("writes").cast("double")).otherwise(F.lit(0.0)).alias("_strength"))
     w = Window.partitionBy("database_id").orderBy("_order", "_strength", "index_name")
     return (creates.unionByName(others).withColumn("rank", F.row_number().over(w).cast("int"))
@@ -84,12 +87,12 @@ def explain_recommendations(actions: DataFrame, terms: DataFrame, top_n: int = 5
            .groupBy(*KEYS)
            .agg(F.transform(F.array_sort(F.collect_list(F.struct(
                "_r", F.get(F.col("query_ids"), 0).alias("query_id"), "pattern_text", "benefit_us",
-               "total_duration_us", "gain_pct"))), lambda e: e.dropFields("_r")).alias("evidence"),
-                F.sum("benefit_us").alias("_shown")))
-    j = actions.join(top, KEYS, "left")
+               "total_duration_us", "gain_pct"))), lambda e: e.dropFields("_r")).alias("evidence")))
+    sums = terms.groupBy(*KEYS).agg(F.sum("benefit_us").alias("_saved"), F.count(F.lit(1)).alias("_patterns"))
+    j = actions.join(top, KEYS, "left").join(sums, KEYS, "left")
     rationale = (F.when(F.col("action") == "create", F.format_string(
         "saves an estimated %d us over %d statement patterns (net score %.0f)",
-        F.coalesce("_shown", F.lit(0)), F.coalesce(F.size("evidence"), F.lit(0)), F.col("score")))
+        F.coalesce("_saved", F.lit(0)), F.coalesce("_patterns", F.lit(0)), F.col("score")))
         .when(F.col("action") == "drop", F.format_string(
             "%d writes and no reads in the period", F.coalesce("writes", F.lit(0))))
         .otherwise(F.format_string("%d reads and %d writes in the period; %s", F.coalesce("reads", F.lit(0)),

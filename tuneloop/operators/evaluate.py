@@ -116,7 +116,7 @@ def predicted_vs_actual(changes: DataFrame, report: DataFrame) -> DataFrame:
 
 
 def apply_guardrails(actions: DataFrame, index_catalog: DataFrame, as_of, trial_days: int = 7) -> DataFrame:
-    """Turn forbidden drops into keeps, with a reason.
+    """Turn forbidden drops into keeps, with a reason; other actions keep the reason they came with.
 
     Never drops a primary or unique index, nor one created within
     ``trial_days`` of ``as_of``, nor one the catalogue does not know.
@@ -126,6 +126,7 @@ def apply_guardrails(actions: DataFrame, index_catalog: DataFrame, as_of, trial_
                                F.lit(True).alias("_known"))
     j = actions.join(cat, ["database_id", "index_name"], "left")
     is_drop = F.col("action") == "drop"
+    prior = F.col("reason") if "reason" in actions.columns else F.lit(None).cast("string")
     trial = F.col("_created") > ts_lit(as_of) - F.make_dt_interval(days=F.lit(int(trial_days)))
     reason = (F.when(~is_drop, F.lit(None).cast("string"))
               .when(F.coalesce(F.col("_pk"), F.lit(False)) | F.coalesce(F.col("_uq"), F.lit(False)),
@@ -133,8 +134,9 @@ def apply_guardrails(actions: DataFrame, index_catalog: DataFrame, as_of, trial_
               .when(F.coalesce(trial, F.lit(False)), F.lit("on_trial"))
               .when(F.col("_known").isNull(), F.lit("unknown_index")))
     return (j.withColumn("proposed_action", F.col("action"))
-            .withColumn("reason", reason)
-            .withColumn("action", F.when(F.col("reason").isNotNull(), F.lit("keep")).otherwise(F.col("action")))
+            .withColumn("_blocked", reason)
+            .withColumn("action", F.when(F.col("_blocked").isNotNull(), F.lit("keep")).otherwise(F.col("action")))
+            .withColumn("reason", F.coalesce("_blocked", prior)).drop("_blocked")
             .drop("_pk", "_uq", "_created", "_known"))
 
 

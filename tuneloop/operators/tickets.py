@@ -18,7 +18,6 @@ TICKET_COLUMNS = ["ticket_id", "department_id", "user_id", "status", "priority",
 
 # A set of picked keys is broadcast only below this many rows; a larger cap
 # falls back to a shuffled join.
-MAX_BROADCAST_KEYS = 1_000_000
 
 
 def current_tickets(tickets: DataFrame) -> DataFrame:
@@ -133,9 +132,8 @@ def insert_burst(tickets: DataFrame, as_of, dept: int = 2, user: int = 10, n: in
 
 
 def _pick_lowest_ids(qualifying: DataFrame, limit: int) -> DataFrame:
-    picked = (qualifying.select("ticket_id").orderBy("ticket_id").limit(int(limit))
-              .withColumn("_picked", F.lit(True)))
-    return F.broadcast(picked) if limit <= MAX_BROADCAST_KEYS else picked
+    return (qualifying.select("ticket_id").orderBy("ticket_id").limit(int(limit))
+            .withColumn("_picked", F.lit(True)))
 
 
 def update_burst(tickets: DataFrame, as_of, dept: int = 2, days: int = 60,

@@ -50,7 +50,7 @@ class Advisor:
     """One advisory run: the telemetry of ``[start, end)``, decided as of ``as_of``."""
 
     def __init__(self, spark: SparkSession, root: str, start=SPAN_START, end=SPAN_END, as_of=SPAN_END,
-                 usage_start=PERIOD_START, k: int = 3, min_share: float = 0.01):
+                 usage_start=PERIOD_START, k: int = 3, min_share: float = 0.0):
         self.spark, self.root = spark, root
         self.start, self.end, self.as_of, self.usage_start = start, end, as_of, usage_start
         self.k, self.min_share = k, min_share

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneloop.functions.time import ts_lit
+from tuneloop.functions.time import ts_lit, whole_intervals
 from tuneloop.operators import forecast as fc
 from tuneloop.operators import telemetry as tm
 from tuneloop.session import new_path
@@ -30,11 +30,12 @@ def collect_telemetry(spark: SparkSession, root: str, start=SPAN_START, end=SPAN
                       store: str | None = None) -> DataFrame:
     """Pull one window of executions, roll it into 15-minute statistics and upsert it into the store.
 
-    Intervals starting in the window replace what the store held for them;
+    The window is widened to whole intervals. Intervals starting in it replace what the store held for them;
     other intervals of the same days are kept. Returns the store's rows for
     the window.
     """
     store = store or new_path(spark, "feature_store")
+    start, end = whole_intervals(start, end)
     executions = read_telemetry(spark, table_path(root, "query_executions"), start, end)
     stats = tm.interval_stats(executions)
     window = (F.col("interval_start") >= ts_lit(start)) & (F.col("interval_start") < ts_lit(end))
