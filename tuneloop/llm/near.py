@@ -129,8 +129,8 @@ def candidate_edges(sets: DataFrame, words: int, percent: int) -> DataFrame:
     A task connects the sets of its own documents first and passes on each signature
     once, in the name of one set for each connected part.
     """
-    buckets = shuffle_partitions(sets.sparkSession)
-    schema = "bucket int, signature binary, owner binary, a binary, b binary"
+    buckets = 2 * shuffle_partitions(sets.sparkSession)
+    schema = "bucket int, signature binary, owner binary, sizes binary, a binary, b binary"
 
     def connect(found: list, owners: list) -> pd.DataFrame:
         signature, owner, edges = _stars(np.concatenate(found), np.concatenate(owners))
@@ -139,11 +139,14 @@ def candidate_edges(sets: DataFrame, words: int, percent: int) -> DataFrame:
             at = np.searchsorted(edges[0], owner).clip(max=edges.shape[1] - 1)
             owner = np.where(edges[0][at] == owner, edges[1][at], owner)
         home = (signature % U(buckets)).astype(np.int64)
-        order = np.argsort(home, kind="stable")
-        rows = [(int(home[k[0]]), signature[k].tobytes(), owner[k].tobytes(), b"", b"")
-                for k in np.split(order, np.flatnonzero(np.diff(home[order])) + 1) if len(k)]
-        rows += [(i // 4096 % buckets, b"", b"", *(x[i:i + 4096].tobytes() for x in edges)) for i in range(0, edges.shape[1], 4096)]
-        return pd.DataFrame(rows, columns=["bucket", "signature", "owner", "a", "b"])
+        order, rows = np.lexsort((owner, home)), []
+        for k in np.split(order, np.flatnonzero(np.diff(home[order])) + 1):
+            if len(k):
+                owners, sizes = np.unique(owner[k], return_counts=True)
+                rows.append((int(home[k[0]]), signature[k].tobytes(), owners.tobytes(), sizes.astype(np.uint32).tobytes(),
+                             b"", b""))
+        rows += [(i // 4096 % buckets, b"", b"", b"", *(x[i:i + 4096].tobytes() for x in edges)) for i in range(0, edges.shape[1], 4096)]
+        return pd.DataFrame(rows, columns=["bucket", "signature", "owner", "sizes", "a", "b"])
 
     def sign(batches):
         known, found, owners, held = set(), [], [], 0
@@ -162,7 +165,8 @@ def candidate_edges(sets: DataFrame, words: int, percent: int) -> DataFrame:
             yield connect(found, owners)
 
     def join(frame: pd.DataFrame) -> pd.DataFrame:
-        edges = _stars(np.frombuffer(b"".join(frame.signature), U), np.frombuffer(b"".join(frame.owner), np.int64))[2]
+        owner = np.repeat(np.frombuffer(b"".join(frame.owner), np.int64), np.frombuffer(b"".join(frame.sizes), np.uint32))
+        edges = _stars(np.frombuffer(b"".join(frame.signature), U), owner)[2]
         passed = np.stack([np.frombuffer(b"".join(frame[c]), np.int64) for c in "ab"])
         return pd.DataFrame(_spanning(np.hstack([edges, passed])).T, columns=["a", "b"])
 
