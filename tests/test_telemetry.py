@@ -155,3 +155,21 @@ def test_windows_widen_to_whole_intervals(spark):
     low, high = whole_intervals("2025-11-03 10:07:00", "2025-11-03 12:00:01")
     row = spark.range(1).select(low.cast("string").alias("low"), high.cast("string").alias("high")).first()
     assert (row.low, row.high) == ("2025-11-03 10:00:00", "2025-11-03 12:15:00")
+
+
+def test_a_reload_that_empties_a_day_leaves_no_old_rows(spark):
+    store = new_path(spark, "store")
+    fs.write_feature_store(spark, store, _stats_rows(spark, [(1, "2025-11-01 10:00:00", 3), (1, "2025-11-02 10:00:00", 4)]))
+    gone = F.col("day") == F.lit("2025-11-01").cast("date")
+    for _ in range(2):
+        fs.write_feature_store(spark, store, _stats_rows(spark, []), replace=gone)
+        assert [r.executions for r in fs.read_store(spark, store).collect()] == [4]
+
+
+def test_an_upsert_opens_only_the_days_it_touches(spark):
+    store = new_path(spark, "store")
+    rows = _stats_rows(spark, [(1, "2025-11-01 10:00:00", 3), (1, "2025-11-02 10:00:00", 4)])
+    fs.write_feature_store(spark, store, rows)
+    kept = fs._days_of(fs.read_store(spark, store), rows.filter("executions = 4"), "day")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "= 2025-11-02" in plan

@@ -158,7 +158,8 @@ class Advisor:
 
     @cached_property
     def actions(self) -> DataFrame:
-        return checkpointed(dec.decide_actions(self.picks, self.proactive, self.usage, self.table("index_catalog")))
+        return checkpointed(dec.decide_actions(self.picks, self.proactive, self.usage, self.table("index_catalog"),
+                                               self.as_of))
 
     @cached_property
     def guarded(self) -> DataFrame:
@@ -257,6 +258,17 @@ def unused_indexes(spark: SparkSession, root: str, start=PERIOD_START, end=SPAN_
     return cand.unused_indexes(usage, scan_table(spark, root, "index_catalog"))
 
 
+def clean_up_indexes(spark: SparkSession, root: str, as_of=SPAN_END, trial_days: int = 7,
+                     out: str | None = None) -> DataFrame:
+    """Keep or drop every existing index; the drops are written as one script per database under ``out``."""
+    usage = tm.index_usage(scan_table(spark, root, "index_snapshots"), PERIOD_START, as_of)
+    decided = dec.clean_up_indexes(scan_table(spark, root, "index_catalog"), usage, as_of, trial_days)
+    ddl = cand.drop_index_ddl(F.col("table_name"), F.col("index_name")).alias("ddl")
+    write_scripts(decided.filter("action = 'drop'").select("database_id", "index_name", ddl),
+                  out or new_path(spark, "clean_up_scripts"))
+    return decided
+
+
 def whatif_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Gain of every candidate and existing index for each pattern on its table."""
     a = _advisor(spark, root)

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneloop.functions.time import ts_lit
+from tuneloop.functions.time import days_after, days_before, ts_lit
 from tuneloop.operators import evaluate as ev
 from tuneloop.operators import telemetry as tm
 from tuneloop.plans.advice import QUOTED_NAME_SQL, write_scripts
@@ -18,8 +18,18 @@ AS_OF = "2025-12-01 00:00:00"
 
 
 def _report(spark: SparkSession, root: str, days: int = 14) -> DataFrame:
-    stats = tm.interval_stats(scan_table(spark, root, "query_executions"))
-    return ev.before_after(stats, scan_table(spark, root, "index_changes"), days)
+    """The before/after report, from the executions around the first to the last change only."""
+    changes, executions = scan_table(spark, root, "index_changes"), scan_table(spark, root, "query_executions")
+    first, last = changes.agg(F.min("applied_at"), F.max("applied_at")).first()
+    if first is not None:
+        executions = executions.filter((F.col("executed_at") >= days_before(first, days + 1))
+                                       & (F.col("executed_at") < days_after(last, days + 1)))
+    return ev.before_after(tm.interval_stats(executions), changes, days)
+
+
+def _stored_report(spark: SparkSession, root: str, out: str) -> DataFrame:
+    _report(spark, root).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
 
 def before_after(spark: SparkSession, root: str, days: int = 14) -> DataFrame:
@@ -45,8 +55,7 @@ def evaluate_trials(spark: SparkSession, root: str, as_of=AS_OF, trial_days: int
     only ever receives appended rows, stamped with the run and ``as_of``.
     """
     out = out or new_path(spark, "trial_report")
-    _report(spark, root).write.mode("errorifexists").parquet(out)
-    report = spark.read.parquet(out)
+    report = _stored_report(spark, root, out)
     verdicts = ev.evaluate_trials(scan_table(spark, root, "index_changes"), report,
                                   ev.detect_regressions(report, min_executions=min_executions), as_of, trial_days,
                                   min_executions)
@@ -64,7 +73,7 @@ def rollback_script(spark: SparkSession, root: str, as_of=AS_OF, trial_days: int
     scripts goes under ``out``.
     """
     changes = scan_table(spark, root, "index_changes")
-    report = _report(spark, root)
+    report = _stored_report(spark, root, new_path(spark, "trial_report"))
     verdicts = ev.evaluate_trials(changes, report, ev.detect_regressions(report, min_executions=min_executions),
                                   as_of, trial_days, min_executions)
     statements = ev.rollback_statements(verdicts, changes, scan_table(spark, root, "index_catalog"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneloop.functions.time import ts_lit, whole_intervals
+from tuneloop.functions.time import days_before, ts_lit, whole_intervals
 from tuneloop.operators import forecast as fc
 from tuneloop.operators import telemetry as tm
 from tuneloop.session import new_path
@@ -38,10 +38,10 @@ def collect_telemetry(spark: SparkSession, root: str, start=SPAN_START, end=SPAN
     start, end = whole_intervals(start, end)
     executions = read_telemetry(spark, table_path(root, "query_executions"), start, end)
     stats = tm.interval_stats(executions)
-    window = (F.col("interval_start") >= ts_lit(start)) & (F.col("interval_start") < ts_lit(end))
-    fs.write_feature_store(spark, store, stats, replace=window)
     days = (F.col("day") >= F.to_date(ts_lit(start))) & (F.col("day") <= F.to_date(ts_lit(end)))
-    return fs.read_store(spark, store).filter(days & window)
+    window = days & (F.col("interval_start") >= ts_lit(start)) & (F.col("interval_start") < ts_lit(end))
+    fs.write_feature_store(spark, store, stats, replace=window)
+    return fs.read_store(spark, store).filter(window)
 
 
 def repair_late_intervals(spark: SparkSession, root: str, store: str | None = None,
@@ -62,7 +62,9 @@ def repair_late_intervals(spark: SparkSession, root: str, store: str | None = No
 
 
 def apply_retention(spark: SparkSession, root: str, as_of=AS_OF, days: int = 14) -> DataFrame:
-    return tm.apply_retention(tm.interval_stats(_executions(spark, root)), as_of, days)
+    """The statistics still kept on ``as_of``; older executions are not read."""
+    recent = _executions(spark, root).filter(F.col("executed_at") >= days_before(as_of, days))
+    return tm.apply_retention(tm.interval_stats(recent), as_of, days)
 
 
 def significant_queries(spark: SparkSession, root: str, min_executions: int = 30,
