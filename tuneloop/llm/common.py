@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tuneloop.session import new_path
 
 WORD = r"[^\x20\x09-\x0D]+"
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -21,11 +22,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
     This cuts the lineage: a lost executor costs only the rereading of files,
-    and values that depend on row placement stay as they were written.
+    and values that depend on row placement stay as they were written. Once written,
+    the shuffle files behind it serve nobody, so Spark is told to delete them at once.
     """
-    path = new_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = new_path(spark, name), spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
