@@ -215,6 +215,20 @@ def test_languages_and_toxic_words_are_learned(spark, none):
     assert gapped > clean and plain > 0.5
 
 
+def test_texts_in_unlearned_languages_go(spark):
+    draw = random.Random(2)
+    stems = {"en": "the thing with where shall", "de": "der schicht keit nicht zwei", "fr": "eau leur quoi été où",
+             "es": "ñandú ción llama pero muy"}
+    text = lambda lang: " ".join(draw.choice(stems[lang].split()) + draw.choice(VOCABULARY) for _ in range(30))
+    made = [(i, text(lang), lang) for i, lang in enumerate([*stems] * 60)]
+    other = ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+             "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+             "xq zvkj wpfq jjhg kzxv qqpw vbnm zxcv qwrt plkj hgfd xcvb nmqw zzkq vvxj pqwz kjhx"]
+    table = spark.createDataFrame([*made, *((1000 + i, t, None) for i, t in enumerate(other)), (2000, f"{text('en')} 12 %%% 4711", None)],
+                                  "doc_id long, text string, lang string")
+    assert {r.doc_id for r in language.in_known_language(table).collect()} == {*range(len(made)), 2000}
+
+
 def test_leaks_survive_new_numbers_and_names(spark, none):
     item = "A farmer named John has 12 apples and gives 3 kg of apples to his sister Mary every single day."
     benchmark = spark.createDataFrame([(1, item), (2, None)], "item_id long, text string")

@@ -3,11 +3,13 @@
 A text's profile holds the square-rooted, normalised counts of its byte n-grams
 of one to three bytes, hashed to ``DIMS`` places. One linear support vector
 machine per family picks the family; one per pair of related languages votes
-within it.
+within it. The machines only tell the learned languages apart. Whether a text is in
+any of them is told by how likely its n-grams are in each.
 """
 
 from __future__ import annotations
 
+import re
 from itertools import combinations
 
 import numpy as np
@@ -20,6 +22,7 @@ from tuneloop.llm.common import read_table
 
 BITS = 12
 DIMS = 1 << BITS
+NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 # Language codes by family; a language not listed here is its own family.
 FAMILIES = {
@@ -48,6 +51,41 @@ def profile(text: str) -> np.ndarray:
     return (counts / np.linalg.norm(counts)).astype(np.float32)
 
 
+def letters(text: str) -> str:
+    """The text's words without digits and signs, which say nothing about its language."""
+    return NOT_LETTERS.sub(" ", text).strip()
+
+
+class Wording:
+    """How likely n-grams are in each language, and how unlikely a text of it may be.
+
+    A squared profile holds the share of each n-gram, so its product with their log
+    likelihoods is the mean over the text. The limit lies halfway from the median text of a
+    language to chance, or lower if more than one in 200 of its texts would fall short.
+    Each text is judged by the others of its language. Short texts vary more and get more room.
+    """
+
+    def __init__(self, profiles: np.ndarray, langs: list[str]):
+        labels, chance, likely, limits = np.array(langs), -np.log(DIMS), [], []
+        for lang in sorted(set(langs)):
+            shares = profiles[labels == lang] ** 2
+            total = shares.sum(0)
+            own = [s @ self._log((total - s) / max(len(shares) - 1, 1)) for s in shares]
+            likely.append(self._log(total / len(shares)))
+            limits.append(min((np.median(own) + chance) / 2, np.quantile(own, 0.005)))
+        self.likely, self.limits = np.stack(likely, 1).astype(np.float32), np.array(limits)
+
+    @staticmethod
+    def _log(shares: np.ndarray) -> np.ndarray:
+        return np.log(0.99 * shares.clip(0) + 0.01 / DIMS)
+
+    def knows(self, text: str) -> bool:
+        """Whether the text is likely enough in at least one language."""
+        text = letters(text)
+        room = 3 / np.sqrt(len(text) + 1)
+        return bool((profile(text) ** 2 @ self.likely >= self.limits - room).any())
+
+
 class LanguageModel:
     """Trained machines: one row of weights each, the family ones first."""
 
@@ -87,10 +125,11 @@ class LanguageModel:
         return np.array(self.langs, object)[pick], family[rows, best_family] * inner[rows, pick]
 
 
-def train_language_model(rows: DataFrame, per_language: int = 600, seed: int = 5) -> LanguageModel | None:
-    """Fit on about ``per_language`` rows (text, lang) of each language, picked by a hash of their text.
+def language_sample(rows: DataFrame, per_language: int = 600, seed: int = 5, part=str) -> tuple[np.ndarray, list[str]] | None:
+    """Profiles and languages of about ``per_language`` rows (text, lang) of each language, picked by a hash of their text.
 
-    Rows without text or language are left out. None when no row is left.
+    ``part`` gives what of a text is profiled. Rows without text or language are left out.
+    None when no row is left.
     """
     rows = rows.filter(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -103,13 +142,19 @@ def train_language_model(rows: DataFrame, per_language: int = 600, seed: int = 5
 
     def profiles(batches):
         for batch in batches:
-            yield pd.DataFrame({"lang": batch.lang, "profile": [profile(t).tobytes() for t in batch.text]})
+            yield pd.DataFrame({"lang": batch.lang, "profile": [profile(part(t)).tobytes() for t in batch.text]})
 
     got = sample.select("text", "lang").mapInPandas(profiles, "lang string, profile binary").collect()
     got.sort(key=lambda r: (r["lang"], r["profile"]))
     if not got:
         return None
-    return LanguageModel(np.stack([np.frombuffer(r["profile"], np.float32) for r in got]), [r["lang"] for r in got])
+    return np.stack([np.frombuffer(r["profile"], np.float32) for r in got]), [r["lang"] for r in got]
+
+
+def train_language_model(rows: DataFrame, per_language: int = 600, seed: int = 5) -> LanguageModel | None:
+    """Fit on a sample of the rows (text, lang); None when no row has both."""
+    sample = language_sample(rows, per_language, seed)
+    return sample and LanguageModel(*sample)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -135,14 +180,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 def in_known_language(docs: DataFrame, least: float = 0.2) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the languages they name, learned from their own lang column.
 
-    Texts without letters go, and those whose best language scores below ``least``.
-    Without any named language only texts without letters go.
+    Texts without letters go, those whose best language scores below ``least``, and those
+    whose words are unlikely in every language. Without any named language only texts
+    without letters go.
     """
     model = train_language_model(docs)
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
+    wording = Wording(*language_sample(docs, part=letters))
+
+    @F.pandas_udf("boolean")
+    def known(text: pd.Series) -> pd.Series:
+        return pd.Series([t is not None and wording.knows(t) for t in text], dtype=bool)
+
     named = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["text"])
-    return identify_languages(named, model).filter((F.col("lang_pred") != "und") & (F.col("score") >= least)).select("row.*")
+    found = identify_languages(named, model).filter((F.col("lang_pred") != "und") & (F.col("score") >= least))
+    return found.filter(known("text")).select("row.*")
 
 
 def held_out_id(column: str, parts: int) -> F.col:
