@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -75,6 +76,19 @@ def test_near_duplicates_equal_all_pairs(docs, rows, none, width, percent):
     assert near.near_duplicates(none).count() == 0
 
 
+def test_many_short_near_copies_are_compared_in_little_memory(spark, monkeypatch):
+    notices = [f"{' '.join(VOCABULARY[:20])} {i} {i % 3}" for i in range(5000)]
+    sets, every = list(near.shingle_sets(notices, 2)), np.arange(5000)
+    tracemalloc.start()
+    found = sum(len(i) for i, _ in near.links_between(sets, every, every, 80))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 5000 ** 2 and peak < 300 << 20
+    monkeypatch.setattr(near, "BLOCK_SETS", 64)
+    table = spark.createDataFrame(list(enumerate(notices[:300])), "doc_id long, text string")
+    assert {r.component_id for r in near.near_duplicates(table, 2, 80).collect()} == {0}
+
+
 def test_repeats_equal_a_scan_of_all_strings(docs, rows, none):
     first = {}
     for r in rows:

@@ -26,6 +26,8 @@ from tuneloop.llm.keys import SpanKeys, mixed
 U = np.uint64
 PARTS, SPARE, SEEDS = 3, 1, 8
 BLOCK = 1 << 20
+BLOCK_SETS = 1 << 13
+PAIRS = 1 << 21
 PIECE = 1 << 20
 HELD = 1 << 19
 
@@ -177,7 +179,8 @@ def links_between(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, p
     """All pairs (i, j) with i in ``left``, j in ``right`` and a Jaccard similarity of ``percent`` or more.
 
     With ``common`` the shingles that most sets hold, two sets differ in exactly the
-    shingles in which their differences from ``common`` differ.
+    shingles in which their differences from ``common`` differ. The pairs come in strips of
+    ``left`` that are compared with all of ``right``, about ``PAIRS`` pairs at a time.
     """
     size = np.array([len(s) for s in sets])
     shingle, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), size)
@@ -196,28 +199,38 @@ def links_between(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, p
     row, what = row[use], what[use]
     order = np.argsort(what, kind="stable")
     row, what = row[order], what[order]
-    spot = [np.full(len(sets), -1) for _ in range(2)]
-    spot[0][left], spot[1][right] = np.arange(len(left)), np.arange(len(right))
-    both = np.zeros(len(left) * len(right), np.int32)
-    one, two = (np.flatnonzero(s[row] >= 0) for s in spot)
-    low = np.searchsorted(what[two], what[one], "left")
-    many = np.searchsorted(what[two], what[one], "right") - low
-    for part in np.split(np.arange(len(one)), np.searchsorted(np.cumsum(many), np.arange(1 << 23, many.sum(), 1 << 23))):
-        start = np.cumsum(many[part]) - many[part]
-        other = np.arange(many[part].sum()) + np.repeat(low[part] - start, many[part])
-        code = np.repeat(spot[0][row[one[part]]] * len(right), many[part]) + spot[1][row[two[other]]]
-        both += np.bincount(code, minlength=len(both)).astype(np.int32)
-    apart = differs[left][:, None] + differs[right][None, :] - 2 * both.reshape(len(left), len(right))
-    total = size[left][:, None] + size[right][None, :]
-    i, j = np.nonzero(100 * (total - apart) >= percent * (total + apart))
-    return left[i], right[j]
+    spot = np.full(len(sets), -1)
+    spot[right] = np.arange(len(right))
+    two = np.flatnonzero(spot[row] >= 0)
+    column, sought = spot[row[two]], what[two]
+    height = max(1, PAIRS // max(len(right), 1))
+    strip = np.full(len(sets), -1)
+    strip[left] = np.arange(len(left))
+    one = np.flatnonzero(strip[row] >= 0)
+    one = one[np.argsort(strip[row[one]], kind="stable")]
+    cuts = np.searchsorted(strip[row[one]], np.arange(0, len(left) + height, height))
+    for k, first in enumerate(range(0, len(left), height)):
+        upper, mine = left[first:first + height], one[cuts[k]:cuts[k + 1]]
+        both = np.zeros(len(upper) * len(right), np.int32)
+        low = np.searchsorted(sought, what[mine], "left")
+        many = np.searchsorted(sought, what[mine], "right") - low
+        for part in np.split(np.arange(len(mine)), np.searchsorted(np.cumsum(many), np.arange(PAIRS, many.sum(), PAIRS))):
+            start = np.cumsum(many[part]) - many[part]
+            other = np.arange(many[part].sum()) + np.repeat(low[part] - start, many[part])
+            code = np.repeat((strip[row[mine[part]]] - first) * len(right), many[part]) + column[other]
+            both += np.bincount(code, minlength=len(both)).astype(np.int32)
+        apart = differs[upper][:, None] + differs[right][None, :] - 2 * both.reshape(len(upper), len(right))
+        total = size[upper][:, None] + size[right][None, :]
+        i, j = np.nonzero(100 * (total - apart) >= percent * (total + apart))
+        yield upper[i], right[j]
 
 
 def linked_sets(texts: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges (a, b) that join all similar sets of each cluster.
 
     ``texts`` has text and cluster, one row per set. Small clusters are packed together;
-    a large one is cut into blocks, and every two of its blocks meet in a task of their own.
+    a large one is cut into blocks, bounded in shingles and in sets, and every two of its
+    blocks meet in a task of their own.
     """
     bins = 4 * shuffle_partitions(texts.sparkSession)
 
@@ -229,9 +242,10 @@ def linked_sets(texts: DataFrame, clusters: DataFrame, words: int, percent: int)
 
     sets = staged(texts.select("text", "cluster").mapInPandas(shingle, "cluster long, a long, n long, keys binary"),
                   "near_sets")
-    sizes = sets.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"), F.sum("n").alias("total"))
+    share = F.greatest(F.sum("n") / BLOCK, F.count("*") / BLOCK_SETS)
+    sizes = sets.groupBy("cluster").agg(F.ceil(share).cast("int").alias("blocks"), share.alias("share"))
     sets = sets.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int"))
-    packed = F.col("total") < BLOCK // 16
+    packed = F.col("share") < 1 / 16
     met = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     sets = (sets.withColumn("other", met)
             .withColumn("home", F.when(packed, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.col("cluster")))
@@ -246,8 +260,9 @@ def linked_sets(texts: DataFrame, clusters: DataFrame, words: int, percent: int)
             left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
             if key[1] != key[2] and key[1] >= 0 and block.min() == block.max():
                 continue
-            i, j = links_between(held, left, right, percent)
-            label = local_components(len(held), i, j)
+            label = np.arange(len(held))
+            for i, j in links_between(held, left, right, percent):
+                label = local_components(len(held), np.r_[np.arange(len(held)), i], np.r_[label, j])
             out.append(pd.DataFrame({"a": name, "b": name[label]}))
         return pd.concat(out) if out else pd.DataFrame({"a": [], "b": []})
 
