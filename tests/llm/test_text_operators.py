@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -103,11 +104,23 @@ def test_repeats_equal_a_scan_of_all_strings(docs, rows, none):
                 gone.update(range(k, k + 50))
         kept = bytes(b for k, b in enumerate(text) if k not in gone)
         want[r[0], len(text), sum(k - 1 not in gone for k in gone), hashlib.sha256(kept).hexdigest()] += 1
-    got = repeats.without_repeats(docs).collect()
-    assert Counter((r.doc_id, r.n_bytes, len(r.spans), hashlib.sha256(r.kept).hexdigest()) for r in got) == want
+    for crowd in (repeats.CROWD, 1):
+        got = repeats.without_repeats(docs, crowd=crowd).collect()
+        assert Counter((r.doc_id, r.n_bytes, len(r.spans), hashlib.sha256(r.kept).hexdigest()) for r in got) == want
     assert repeats.without_repeats(none).count() == 0
 
 
+def test_strings_around_a_common_line_are_dealt_apart():
+    line, draw = "this very line stands in each and every document of the table. ", random.Random(3)
+    texts = [line + " ".join(draw.choice(VOCABULARY) for _ in range(12)) for _ in range(300)]
+    chunk = repeats.Chunk(pd.DataFrame({"order": range(300), "row_key": range(300), "_text": texts}), 50)
+    gram, span = (chunk.all[c][chunk.first] for c in ("gram", "span"))
+    crowded = np.flatnonzero(repeats.settle(gram, span, chunk.docs[chunk.first], crowd=100) == 3)
+    (name, doc, _), (string, _, _) = chunk.strings(crowded, 50)
+    assert len(crowded) > 100 and np.bincount((name % np.uint64(8)).astype(int)).max() < len(name) / 6
+    assert np.bincount(string).max() == 300 and len(set(name.tolist())) == len(name)
+
+
 def test_context_tree_counts_and_probabilities(spark, docs, rows, none):
     model = context_tree.ContextTreeModel(docs)
     got = {r.doc_id: r for r in model.score(docs, ["doc_id"]).collect()}
