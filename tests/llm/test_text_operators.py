@@ -267,6 +267,16 @@ def test_leaks_survive_new_numbers_and_names(spark, none):
     assert leaks.find_leaks(none, benchmark).count() == 0
 
 
+def test_one_changed_number_does_not_hide_a_leak(spark):
+    item = ("The baker puts 12 loaves on the long shelf before the shop opens and sells most of them to people who "
+            "walk past on their way to the old station, then he bakes another 12 loaves for the late evening.")
+    texts = [item.replace("another 12", "another 15"), item.replace("12", "15"), item]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.matched, r.renamed) for r in leaks.find_leaks(table, benchmark).collect()}
+    assert set(found) == {0, 1, 2} and found[1] == (found[2][0], 1) and found[2][1] == 0 and 6 <= found[0][0] < found[2][0]
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, none):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     for _, stage in corpus_pipeline.STAGES[:-1]:

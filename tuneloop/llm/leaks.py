@@ -3,13 +3,15 @@
 Words of a text that a question can be re-parameterised by become typed
 placeholders: numbers, names (words with a capital) and the units after numbers.
 Windows of such templates are hash-joined between benchmark and documents, and a
-match counts only if every value of the question turns into one and the same
+match counts as far as every value of the question turns into one and the same
 value of the document. A second form of the windows keeps names as lower-case
 words, for passages whose capitals were changed.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +79,30 @@ def _rows(at: np.ndarray, form: int, window: np.ndarray, values: np.ndarray) ->
     return {"at": at, "form": form, "window": window[at].astype(np.int64), "slots": list(slots)}
 
 
+def longest_agreement(windows: pd.Series) -> pd.DataFrame:
+    """The longest run of matched windows in which each value of the item has one value in the document.
+
+    Returns its number of windows and how many values differ. ``windows`` has item_at, item_slots and slots.
+    """
+    out = []
+    for found in windows:
+        found = sorted(found, key=lambda w: w["item_at"])
+        pairs = [{(a, b) for a, b in zip(w["item_slots"].tolist(), w["slots"].tolist()) if a} for w in found]
+        best, low, held = (0, 0), 0, Counter()
+        for high, new in enumerate(pairs):
+            held.update(new)
+            while len({a for a, _ in held}) < len(held):
+                for pair in pairs[low]:
+                    held[pair] -= 1
+                    if not held[pair]:
+                        del held[pair]
+                low += 1
+            if high + 1 - low > best[0]:
+                best = high + 1 - low, sum(a != b for a, b in held)
+        out.append(best)
+    return pd.DataFrame(out, columns=["matched", "renamed"])
+
+
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """The windows of all items (item_id, text): item_id, windows (in the item) and FOUND."""
     def cut(batches):
@@ -92,8 +118,8 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents (doc_id, text) that hold a benchmark item (item_id, text), or ``ENOUGH`` windows in a row of it.
 
-    Returns row_key (a hash of id and text), doc_id, item_id, matched (windows), windows
-    (in the item), renamed (values that differ) and first_word. An item of fewer than
+    Returns row_key (a hash of id and text), doc_id, item_id, matched (windows in the longest
+    run whose values agree), windows (in the item), renamed (values that differ) and first_word. An item of fewer than
     2 * ENOUGH windows must match by half of them. Items shorter than a window cannot be
     told from chance and never match; null and empty texts match nothing; repeated rows
     are reported once; an empty table gives an empty result.
@@ -128,15 +154,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.filter("text <> ''").select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
     found = texts.mapInPandas(search, f"row_key long, doc_id long, {FOUND}")
     items = items.select("item_id", "windows", "form", "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
-    values = F.filter(F.arrays_zip("item_slots", "slots"), lambda v: v["item_slots"] != 0)
+    agreement = F.pandas_udf(longest_agreement, "matched int, renamed int")
+    enough = F.least(F.lit(ENOUGH), F.ceil(F.col("windows") / 2))
     runs = (found.join(items, ["form", "window"])
             .groupBy("row_key", "doc_id", "item_id", "windows", "form", (F.col("at") - F.col("item_at")).alias("first_word"))
-            .agg(F.countDistinct("item_at").cast("int").alias("matched"),
-                 F.array_distinct(F.flatten(F.collect_set(values))).alias("values")))
-    runs = runs.filter((F.col("matched") >= F.least(F.lit(ENOUGH), F.ceil(F.col("windows") / 2)))
-                       & (F.size("values") == F.size(F.array_distinct("values.item_slots"))))
-    best = F.max(F.struct("matched", "windows", F.size(F.filter("values", lambda v: v["item_slots"] != v["slots"]))
-                          .alias("renamed"), "first_word")).alias("best")
+            .agg(F.collect_set(F.struct("item_at", "item_slots", "slots")).alias("found"))
+            .filter(F.size("found") >= enough)
+            .withColumn("run", agreement("found")).filter(F.col("run.matched") >= enough))
+    best = F.max(F.struct("run.matched", "windows", "run.renamed", "first_word")).alias("best")
     return runs.groupBy("row_key", "doc_id", "item_id").agg(best).select("row_key", "doc_id", "item_id", "best.*")
 
 
