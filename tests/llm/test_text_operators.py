@@ -277,6 +277,16 @@ def test_one_changed_number_does_not_hide_a_leak(spark):
     assert set(found) == {0, 1, 2} and found[1] == (found[2][0], 1) and found[2][1] == 0 and 6 <= found[0][0] < found[2][0]
 
 
+def test_short_and_numeric_items_are_found_as_they_stand(spark):
+    items = ["What is 7 plus 5?", "12 + 30 + 41 + 55 + 67 + 78 + 80 + 93 equals what", "?!"]
+    texts = [f"Before. {items[0]} After. {items[0]}", "what is 7 plus 6?", f"So {items[1]}", items[1].replace("93", "94"),
+             "What is 7", "plus 5", items[0]]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = sorted((r.doc_id, r.item_id, r.first_word) for r in leaks.find_leaks(table, benchmark).collect())
+    assert found == [(0, 0, 1), (2, 1, 1), (6, 0, 0)]
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, none):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     for _, stage in corpus_pipeline.STAGES[:-1]:

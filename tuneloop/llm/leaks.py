@@ -5,12 +5,14 @@ placeholders: numbers, names (words with a capital) and the units after numbers.
 Windows of such templates are hash-joined between benchmark and documents, and a
 match counts as far as every value of the question turns into one and the same
 value of the document. A second form of the windows keeps names as lower-case
-words, for passages whose capitals were changed.
+words, for passages whose capitals were changed. Items too short or with too few plain
+words for any window are found by their whole word sequence, as it stands.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloop.llm.common import read_table, staged
-from tuneloop.llm.keys import SpanKeys, mixed
+from tuneloop.llm.keys import BASE, BASE_INVERSE, SpanKeys, mixed, powers
 
 U = np.uint64
 WINDOW = 8
@@ -44,7 +46,7 @@ UNIT_KEYS = np.sort([SpanKeys(np.frombuffer(u.encode(), np.uint8)).keys(np.array
 
 
 def template_windows(data: np.ndarray):
-    """All windows of one or more texts' bytes: first word, form, key and values, and where each word starts.
+    """All windows of one or more texts' bytes: first word, form, key and values, and where each word starts and its key.
 
     Windows with fewer than LITERALS plain words say too little and are left out.
     """
@@ -61,7 +63,7 @@ def template_windows(data: np.ndarray):
     unit = np.r_[False, number[:-1]] & np.isin(key, UNIT_KEYS)
     n = len(start) - WINDOW + 1
     if n <= 0:
-        return [], start
+        return [], start, key
     forms = []
     for form, named in enumerate((name, np.zeros(len(name), bool))):
         slot = number | unit | named
@@ -71,7 +73,16 @@ def template_windows(data: np.ndarray):
             window = mixed(window + code[k:k + n])
             plain += ~slot[k:k + n]
         forms.append((np.flatnonzero(plain >= LITERALS), window, np.where(slot, key, U(0))))
-    return forms, start
+    return forms, start, key
+
+
+def word_runs(words: np.ndarray, lengths: list[int]):
+    """For each length, the keys of all runs of so many words."""
+    sums = np.r_[U(0), np.cumsum(words * powers(BASE, len(words)), dtype=U)]
+    back = powers(BASE_INVERSE, len(words) + 1)
+    for length in lengths:
+        if length <= len(words):
+            yield length, mixed((sums[length:] - sums[:-length]) * back[:len(words) + 1 - length])
 
 
 def _rows(at: np.ndarray, form: int, window: np.ndarray, values: np.ndarray) -> dict:
@@ -104,12 +115,21 @@ def longest_agreement(windows: pd.Series) -> pd.DataFrame:
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """The windows of all items (item_id, text): item_id, windows (in the item) and FOUND."""
+    """The windows of all items (item_id, text): item_id, windows (in the item) and FOUND.
+
+    An item without any has its whole word sequence as its only one; the form is then one more than its number of words.
+    """
     def cut(batches):
         for batch in batches:
             for item, text in zip(batch.item_id, batch.text):
-                for form, (at, window, values) in enumerate(template_windows(np.frombuffer(text.encode(), np.uint8))[0]):
-                    yield pd.DataFrame({"item_id": item, "windows": len(at), **_rows(at, form, window, values)})
+                forms, _, words = template_windows(np.frombuffer(text.encode(), np.uint8))
+                for form, (at, window, values) in enumerate(forms):
+                    if len(at):
+                        yield pd.DataFrame({"item_id": item, "windows": len(at), **_rows(at, form, window, values)})
+                if len(words) and not any(len(at) for at, _, _ in forms):
+                    _, window = next(word_runs(words, [len(words)]))
+                    yield pd.DataFrame({"item_id": item, "windows": 1,
+                                        **_rows(np.array([0]), 1 + len(words), window, np.zeros(WINDOW, U))})
 
     items = benchmark.select("item_id", "text").dropna().filter("text <> ''").dropDuplicates(["item_id", "text"])
     return staged(items.mapInPandas(cut, f"item_id long, windows int, {FOUND}"), "leak_windows")
@@ -120,8 +140,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns row_key (a hash of id and text), doc_id, item_id, matched (windows in the longest
     run whose values agree), windows (in the item), renamed (values that differ) and first_word. An item of fewer than
-    2 * ENOUGH windows must match by half of them. Items shorter than a window cannot be
-    told from chance and never match; null and empty texts match nothing; repeated rows
+    2 * ENOUGH windows must match by half of them. Items too short or with too few plain words
+    for a window match where all their words stand in order, numbers and names included; one of
+    a single common word thus matches wherever that word stands. Null and empty texts match nothing; repeated rows
     are reported once; an empty table gives an empty result.
     """
     items = benchmark_windows(benchmark)
@@ -130,6 +151,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     places = items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("place")).distinct().toPandas().place
     wanted = np.zeros(1 << FILTER_BITS, bool)
     wanted[places.to_numpy(np.int64)] = True
+    lengths = sorted(r["form"] - 1 for r in items.filter("form > 1").select("form").distinct().collect())
     wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
 
     def search(batches):
@@ -139,13 +161,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             ends = np.cumsum([len(t) for t in texts])
             cuts = np.unique(np.r_[0, np.searchsorted(ends, np.arange(1 << 20, ends[-1], 1 << 20)) + 1, len(texts)])
             for low, high in zip(cuts, cuts[1:]):
-                forms, start = template_windows(np.frombuffer(b"".join(texts[low:high]), np.uint8))
+                forms, start, words = template_windows(np.frombuffer(b"".join(texts[low:high]), np.uint8))
                 limits = np.searchsorted(start, ends[low:high] - (ends[low - 1] if low else 0))
-                for form, (at, window, values) in enumerate(forms):
+                whole = ((1 + n, n, np.arange(len(window)), window, np.zeros(len(words) + WINDOW, U))
+                         for n, window in word_runs(words, lengths)) if lengths else ()
+                for form, width, at, window, values in chain(((k, WINDOW, *f) for k, f in enumerate(forms)), whole):
                     at = at[bits[window[at] >> shift]]
                     doc = np.searchsorted(limits, at, "right")
-                    inside = at + WINDOW <= limits[doc]
+                    inside = at + width <= limits[doc]
                     at, doc = at[inside], doc[inside]
+                    if form > 1:  # The first place in a document is enough.
+                        first = np.unique(mixed(window[at] + doc.astype(U)), return_index=True)[1]
+                        at, doc = at[first], doc[first]
                     if len(at):
                         found = pd.DataFrame(_rows(at, form, window, values))
                         found["at"] -= np.r_[0, limits][doc]
