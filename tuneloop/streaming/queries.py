@@ -5,19 +5,37 @@ Rows are replaced by key, so a micro-batch that is replayed after a failure
 rewrites the same rows instead of adding them twice, and the checkpoint
 carries the watermark, the deduplication state and the aggregation state
 across restarts.
+
+Time windows reach their store once, when the watermark has passed their end; until
+then they are state. A feed that ends, such as a backfill, never moves the watermark past its
+last windows, so ``close_feed`` puts a marker behind its last row that does.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tuneloop import schemas
-from tuneloop.functions.time import instant_to_ntz, ntz_to_instant
+from tuneloop.functions.time import instant_to_ntz, ntz_to_instant, ts_lit
 from tuneloop.sources.feature_store import STATS_HOUR_OF, STATS_KEYS, upsert
 
 FLUSH = {"processingTime": "900 seconds"}
+END_OF_TIME = dt.datetime(9999, 1, 1)
+
+
+def close_feed(spark: SparkSession, folder: str) -> None:
+    """End a feed of executions: write the row that lets every open window pass, as a new folder ``folder``.
+
+    The row has a time far ahead and no execution_id; it is never counted. It must be
+    the last one the stream reads, because every row behind it is late.
+    """
+    last = {"executed_at": END_OF_TIME, "ingested_at": END_OF_TIME}
+    row = tuple(last.get(f.name) for f in schemas.QUERY_EXECUTIONS.fields)
+    spark.createDataFrame([row], schemas.QUERY_EXECUTIONS).coalesce(1).write.parquet(folder)
 
 
 def _deduplicated(stream: DataFrame, lateness: str) -> DataFrame:
@@ -25,10 +43,13 @@ def _deduplicated(stream: DataFrame, lateness: str) -> DataFrame:
 
     Copies of an execution share executed_at, so the deduplication state for
     an id is dropped once the watermark passes it; a copy arriving later than
-    that is behind the watermark and is dropped as late.
+    that is behind the watermark and is dropped as late. The marker of a closed feed
+    goes after it has moved the watermark: the condition names the event time, which
+    keeps Spark from filtering before that.
     """
+    closing = F.col("execution_id").isNull() & (F.col("_event") >= ntz_to_instant(ts_lit(END_OF_TIME)))
     return (stream.withColumn("_event", ntz_to_instant(F.col("executed_at")))
-            .withWatermark("_event", lateness)
+            .withWatermark("_event", lateness).filter(~closing)
             .dropDuplicates(["execution_id", "_event"]))
 
 
@@ -66,12 +87,9 @@ def _upsert_batch(spark: SparkSession, store: str, batch: DataFrame, **options)
         batch.unpersist()
 
 
-def _start(out: DataFrame, sink, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
-    writer = (out.writeStream.outputMode("update").foreachBatch(sink)
-              .option("checkpointLocation", checkpoint).trigger(**(trigger or FLUSH)))
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+def _start(out: DataFrame, sink, checkpoint: str, trigger: dict | None, mode: str) -> StreamingQuery:
+    return (out.writeStream.outputMode(mode).foreachBatch(sink)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or FLUSH)).start())
 
 
 def start_interval_stats(stream: DataFrame, store: str, checkpoint: str, minutes: int = 15,
@@ -79,10 +97,9 @@ def start_interval_stats(stream: DataFrame, store: str, checkpoint: str, minutes
                          split_hours: bool = True) -> StreamingQuery:
     """Keep the feature store's intervals up to date from the stream.
 
-    Every micro-batch upserts the intervals it changed; an interval is final
-    once the watermark has passed its end. ``trigger`` defaults to a flush
+    An interval is stored once, when the watermark has passed its end. ``trigger`` defaults to a flush
     every 900 seconds. A new store splits its days by hour, so each flush
-    rewrites only the hours it changed; ``split_hours=False`` keeps one
+    rewrites only the hours it adds to; ``split_hours=False`` keeps one
     partition per day, which suits a backfill whose micro-batches span days.
     """
     spark = stream.sparkSession
@@ -91,7 +108,7 @@ def start_interval_stats(stream: DataFrame, store: str, checkpoint: str, minutes
         _upsert_batch(spark, store, batch, keys=STATS_KEYS, hour_of=STATS_HOUR_OF,
                       split_hours=split_hours)
 
-    return _start(interval_stats_stream(stream, minutes, lateness), sink, checkpoint, trigger, None)
+    return _start(interval_stats_stream(stream, minutes, lateness), sink, checkpoint, trigger, "append")
 
 
 def hourly_totals_stream(stream: DataFrame, lateness: str = "30 minutes") -> DataFrame:
@@ -106,14 +123,14 @@ def hourly_totals_stream(stream: DataFrame, lateness: str = "30 minutes") -> Dat
 
 def start_hourly_totals(stream: DataFrame, store: str, checkpoint: str, lateness: str = "30 minutes",
                         trigger: dict | None = None, split_hours: bool = True) -> StreamingQuery:
-    """Keep hourly totals per query up to date; the store is laid out as ``start_interval_stats``'s."""
+    """Store each hour's totals per query once the watermark has passed it, laid out as by ``start_interval_stats``."""
     spark = stream.sparkSession
 
     def sink(batch: DataFrame, _batch_id: int) -> None:
         _upsert_batch(spark, store, batch, keys=["database_id", "query_id", "hour_start"],
                       schema=schemas.HOURLY_QUERY_TOTALS, hour_of="hour_start", split_hours=split_hours)
 
-    return _start(hourly_totals_stream(stream, lateness), sink, checkpoint, trigger, None)
+    return _start(hourly_totals_stream(stream, lateness), sink, checkpoint, trigger, "append")
 
 
 def top_queries_per_hour(totals: DataFrame, k: int = 5) -> DataFrame:
@@ -188,7 +205,7 @@ def start_index_usage(stream: DataFrame, store: str, checkpoint: str, trigger: d
         _upsert_batch(spark, store, batch, keys=["database_id", "index_name", "day"],
                       schema=schemas.DAILY_INDEX_USAGE)
 
-    return _start(index_usage_stream(stream), sink, checkpoint, trigger, None)
+    return _start(index_usage_stream(stream), sink, checkpoint, trigger, "update")
 
 
 def read_table(spark: SparkSession, store: str, schema) -> DataFrame:
