@@ -29,6 +29,8 @@ CASES = [
     (telemetry.significant_queries, telemetry.SIGNIFICANT_QUERIES_SQL),
     (telemetry.top_queries, telemetry.TOP_QUERIES_SQL),
     (telemetry.plan_history, telemetry.PLAN_HISTORY_SQL),
+    (telemetry.plans_to_force, telemetry.PLANS_TO_FORCE_SQL),
+    (telemetry.archive_history, telemetry.ARCHIVE_HISTORY_SQL),
     (telemetry.hint_features, telemetry.HINT_FEATURES_SQL),
     (telemetry.index_usage, telemetry.INDEX_USAGE_SQL),
     (telemetry.index_health, telemetry.INDEX_HEALTH_SQL),

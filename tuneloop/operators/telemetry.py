@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tuneloop.functions.counters import (counter_delta, with_counter_deltas,
                                          with_sparse_counter_delta)
-from tuneloop.functions.time import epoch_hours, epoch_micros, floor_minutes, ts_lit
+from tuneloop.functions.time import days_before, epoch_hours, epoch_micros, floor_minutes, ts_lit
 
 METRICS = ("duration_us", "cpu_us", "logical_reads")
 
@@ -149,6 +149,36 @@ def plan_history(executions: DataFrame) -> DataFrame:
             .drop("_first_us"))
 
 
+def plans_to_force(executions: DataFrame, as_of, recent_days: int = 7, threshold_pct: int = 20,
+                   min_executions: int = 10) -> DataFrame:
+    """Queries that now run on a slower plan than another they have used, and what returning to it saves.
+
+    A query's current plan has the most executions in the last ``recent_days``. The plan
+    to return to is the fastest other one, over its whole life, of those with
+    ``min_executions`` at least. Ties go to the higher plan_id. Queries whose current plan is
+    used less than that, or is slower by no more than ``threshold_pct`` percent, are left out.
+    """
+    ex = distinct_executions(executions, ["database_id", "query_id", "plan_id", "executed_at", "duration_us"],
+                             in_period("executed_at", end=as_of))
+    recent = F.col("executed_at") >= days_before(as_of, recent_days)
+    plans = (ex.groupBy("database_id", "query_id", "plan_id")
+             .agg(F.count(F.lit(1)).alias("_n"), F.sum("duration_us").alias("_us"),
+                  F.count_if(recent).alias("_recent_n"), F.sum(F.when(recent, F.col("duration_us"))).alias("_recent_us")))
+    query = Window.partitionBy("database_id", "query_id")
+    used = F.when(F.col("_recent_n") > 0, F.struct("_recent_n", "plan_id", "_recent_us"))
+    other = (F.col("plan_id") != F.col("_now.plan_id")) & (F.col("_n") >= min_executions)
+    speed = F.struct((F.col("_us") / F.col("_n")).alias("us"), (-F.col("plan_id")).alias("plan"))
+    found = (plans.withColumn("_now", F.max(used).over(query)).groupBy("database_id", "query_id")
+             .agg(F.first("_now").alias("_now"), F.min(F.when(other, speed)).alias("_best")))
+    return (found.select("database_id", "query_id", F.col("_now.plan_id").alias("current_plan_id"),
+                         (-F.col("_best.plan")).alias("better_plan_id"), F.col("_now._recent_n").alias("recent_executions"),
+                         (F.col("_now._recent_us") / F.col("_now._recent_n")).alias("current_avg_us"),
+                         F.col("_best.us").alias("better_avg_us"))
+            .filter((F.col("recent_executions") >= min_executions)
+                    & (F.col("current_avg_us") * 100 > F.col("better_avg_us") * (100 + threshold_pct)))
+            .withColumn("saving_us", F.col("recent_executions") * (F.col("current_avg_us") - F.col("better_avg_us"))))
+
+
 def hint_features(hints: DataFrame, start=None, end=None) -> DataFrame:
     """Uses of each missing-index hint in ``[start, end)`` and its latest state in the period.
 

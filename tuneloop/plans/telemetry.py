@@ -6,6 +6,8 @@ index counters and hints is its second half.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tuneloop.operators import forecast as fc
 from tuneloop.operators import telemetry as tm
 from tuneloop.session import new_path
 from tuneloop.sources import feature_store as fs
+from tuneloop.sources import history as hist
 from tuneloop.sources.tables import read_telemetry, scan_table, table_path
 
 SPAN_START = "2025-11-01 00:00:00"
@@ -67,6 +70,21 @@ def apply_retention(spark: SparkSession, root: str, as_of=AS_OF, days: int = 14)
     return tm.apply_retention(tm.interval_stats(recent), as_of, days)
 
 
+def archive_history(spark: SparkSession, root: str, as_of: str | dt.datetime = AS_OF, days: int = 14,
+                    store: str | None = None, history: str | None = None) -> DataFrame:
+    """Move statistics older than ``days`` from the feature store to the daily history; returns the history.
+
+    Without a ``store``, a new one is loaded from all executions first.
+    """
+    if store is None:
+        store = new_path(spark, "feature_store")
+        fs.write_feature_store(spark, store, tm.interval_stats(_executions(spark, root)))
+    history = history or new_path(spark, "history")
+    until = dt.datetime.fromisoformat(str(as_of)) - dt.timedelta(days=days)
+    hist.archive_expired(spark, store, history, until)
+    return hist.read_history(spark, history)
+
+
 def significant_queries(spark: SparkSession, root: str, min_executions: int = 30,
                         min_cpu_us: int = 100_000) -> DataFrame:
     return tm.significant_queries(_executions(spark, root), min_executions, min_cpu_us)
@@ -81,6 +99,11 @@ def plan_history(spark: SparkSession, root: str) -> DataFrame:
     return tm.plan_history(_executions(spark, root))
 
 
+def plans_to_force(spark: SparkSession, root: str, as_of=AS_OF, recent_days: int = 7, threshold_pct: int = 20,
+                   min_executions: int = 10) -> DataFrame:
+    return tm.plans_to_force(_executions(spark, root), as_of, recent_days, threshold_pct, min_executions)
+
+
 def hint_features(spark: SparkSession, root: str, start=PERIOD_START, end=SPAN_END) -> DataFrame:
     return tm.hint_features(scan_table(spark, root, "index_hints"), start, end)
 
@@ -133,6 +156,23 @@ def forecast_database_load(spark: SparkSession, root: str, start=SPAN_START, end
 
 DISTINCT_EXECUTIONS_SQL = "SELECT DISTINCT ON (execution_id) * FROM query_executions"
 
+PLANS_TO_FORCE_SQL = f"""
+WITH runs AS (SELECT *, executed_at >= TIMESTAMP '2025-11-24' AS recent FROM ({DISTINCT_EXECUTIONS_SQL})
+              WHERE executed_at < TIMESTAMP '2025-12-01'),
+plans AS (SELECT database_id, query_id, plan_id, count(*) AS n, sum(duration_us) / count(*) AS avg_us,
+                 count(*) FILTER (WHERE recent) AS recent_n,
+                 sum(duration_us) FILTER (WHERE recent) / count(*) FILTER (WHERE recent) AS recent_us
+          FROM runs GROUP BY ALL),
+current_plan AS (SELECT * FROM plans WHERE recent_n > 0
+                 QUALIFY row_number() OVER (PARTITION BY database_id, query_id ORDER BY recent_n DESC, plan_id DESC) = 1),
+better AS (SELECT p.* FROM plans p JOIN current_plan c USING (database_id, query_id)
+           WHERE p.plan_id <> c.plan_id AND p.n >= 10
+           QUALIFY row_number() OVER (PARTITION BY database_id, query_id ORDER BY p.avg_us, p.plan_id DESC) = 1)
+SELECT database_id, query_id, c.plan_id, b.plan_id, c.recent_n, c.recent_us, b.avg_us, c.recent_n * (c.recent_us - b.avg_us)
+FROM current_plan c JOIN better b USING (database_id, query_id)
+WHERE c.recent_n >= 10 AND c.recent_us > b.avg_us * 1.2
+"""
+
 INTERVAL_STATS_SQL = f"""
 SELECT database_id, query_id, plan_id, time_bucket(INTERVAL 15 MINUTE, executed_at) AS interval_start,
        time_bucket(INTERVAL 15 MINUTE, executed_at)::DATE AS day,
@@ -321,3 +361,9 @@ SELECT * FROM (
          slope, intercept, greatest(0, intercept + slope * 30) AS projected_us
   FROM fit) WHERE rank <= 10
 """
+
+ARCHIVE_HISTORY_SQL = f"""
+SELECT database_id, query_id, plan_id, executed_at::DATE AS day, count(*)::BIGINT, sum(duration_us)::BIGINT,
+       sum(cpu_us)::BIGINT, sum(logical_reads)::BIGINT, sum(rows_written)::BIGINT
+FROM ({DISTINCT_EXECUTIONS_SQL}) WHERE executed_at < TIMESTAMP '2025-11-17' GROUP BY ALL
+"""

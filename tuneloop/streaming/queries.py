@@ -72,21 +72,6 @@ def interval_stats_stream(stream: DataFrame, minutes: int = 15, lateness: str =
                       "total_logical_reads", "rows_written")
 
 
-def _upsert_batch(spark: SparkSession, store: str, batch: DataFrame, **options) -> None:
-    """Upsert one micro-batch, running the stream's stateful plan for it once.
-
-    The upsert reads the batch several times (days touched, keys replaced,
-    rows added), so the batch is cached first; a batch with no rows (one that
-    only advanced the watermark) leaves the store alone.
-    """
-    batch = batch.persist()
-    try:
-        if batch.count() > 0:
-            upsert(spark, store, batch, **options)
-    finally:
-        batch.unpersist()
-
-
 def _start(out: DataFrame, sink, checkpoint: str, trigger: dict | None, mode: str) -> StreamingQuery:
     return (out.writeStream.outputMode(mode).foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or FLUSH)).start())
@@ -105,8 +90,7 @@ def start_interval_stats(stream: DataFrame, store: str, checkpoint: str, minutes
     spark = stream.sparkSession
 
     def sink(batch: DataFrame, _batch_id: int) -> None:
-        _upsert_batch(spark, store, batch, keys=STATS_KEYS, hour_of=STATS_HOUR_OF,
-                      split_hours=split_hours)
+        upsert(spark, store, batch, keys=STATS_KEYS, hour_of=STATS_HOUR_OF, split_hours=split_hours)
 
     return _start(interval_stats_stream(stream, minutes, lateness), sink, checkpoint, trigger, "append")
 
@@ -127,8 +111,8 @@ def start_hourly_totals(stream: DataFrame, store: str, checkpoint: str, lateness
     spark = stream.sparkSession
 
     def sink(batch: DataFrame, _batch_id: int) -> None:
-        _upsert_batch(spark, store, batch, keys=["database_id", "query_id", "hour_start"],
-                      schema=schemas.HOURLY_QUERY_TOTALS, hour_of="hour_start", split_hours=split_hours)
+        upsert(spark, store, batch, keys=["database_id", "query_id", "hour_start"],
+               schema=schemas.HOURLY_QUERY_TOTALS, hour_of="hour_start", split_hours=split_hours)
 
     return _start(hourly_totals_stream(stream, lateness), sink, checkpoint, trigger, "append")
 
@@ -202,8 +186,8 @@ def start_index_usage(stream: DataFrame, store: str, checkpoint: str, trigger: d
     spark = stream.sparkSession
 
     def sink(batch: DataFrame, _batch_id: int) -> None:
-        _upsert_batch(spark, store, batch, keys=["database_id", "index_name", "day"],
-                      schema=schemas.DAILY_INDEX_USAGE)
+        upsert(spark, store, batch, keys=["database_id", "index_name", "day"],
+               schema=schemas.DAILY_INDEX_USAGE)
 
     return _start(index_usage_stream(stream), sink, checkpoint, trigger, "update")
 
