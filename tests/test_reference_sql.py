@@ -41,6 +41,7 @@ CASES = [
     (telemetry.daily_database_summary, telemetry.DAILY_DATABASE_SUMMARY_SQL),
     (telemetry.forecast_hot_queries, telemetry.FORECAST_HOT_QUERIES_SQL),
     (advice.query_patterns, advice.QUERY_PATTERNS_SQL),
+    (advice.compare_databases, advice.COMPARE_DATABASES_SQL),
     (advice.pattern_drift, advice.PATTERN_DRIFT_SQL),
     (advice.candidates_from_hints, advice.CANDIDATES_FROM_HINTS_SQL),
     (advice.screen_candidates, advice.SCREEN_CANDIDATES_SQL),

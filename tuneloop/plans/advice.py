@@ -19,6 +19,7 @@ from tuneloop.functions.time import ts_lit
 from tuneloop.operators import candidates as cand
 from tuneloop.operators import decisions as dec
 from tuneloop.operators import evaluate as ev
+from tuneloop.operators import fleet
 from tuneloop.operators import forecast as fc
 from tuneloop.operators import patterns as pat
 from tuneloop.operators import scoring as sc
@@ -191,6 +192,11 @@ def pattern_drift(spark: SparkSession, root: str, start=SPAN_START, split=PERIOD
                              start, split, end)
 
 
+def compare_databases(spark: SparkSession, root: str) -> DataFrame:
+    """Where each statement pattern runs slower or faster than in the rest of the fleet."""
+    return fleet.compare_databases(query_patterns(spark, root))
+
+
 def extract_access_patterns(spark: SparkSession, root: str) -> DataFrame:
     return pat.extract_access_patterns(scan_table(spark, root, "query_texts"), scan_table(spark, root, "column_stats"))
 
@@ -361,6 +367,13 @@ def append_log(spark: SparkSession, a: Advisor, log_root: str, run_id: str, as_o
     return dec.mark_latest(spark.read.parquet(path))
 
 
+def rollout_waves(spark: SparkSession, root: str, sizes: tuple[int, ...] = (2, 8)) -> DataFrame:
+    """The recommended index creations of the fleet in trial waves, a few representative databases first."""
+    creates = _advisor(spark, root).guarded.filter("action = 'create'")
+    return fleet.rollout_waves(creates.select("database_id", "table_name", "index_name", "key_cols", "includes", "score", "ddl"),
+                               sizes)
+
+
 def recommend_indexes(spark: SparkSession, root: str, out: str | None = None, run_id: str | None = None,
                       as_of=SPAN_END) -> DataFrame:
     """The whole advisory run: guarded, explained actions, one DDL script per database and a log entry.
@@ -538,6 +551,15 @@ FROM p LEFT JOIN e ON e.database_id = p.database_id AND e.query_id = p.query_id
 GROUP BY p.database_id, p.pattern_text
 """
 
+COMPARE_DATABASES_SQL = f"""
+WITH r AS (SELECT database_id, pattern_text, executions, total_duration_us / executions AS us,
+                  total_logical_reads / executions AS reads FROM ({QUERY_PATTERNS_SQL}) WHERE executions > 0),
+m AS (SELECT *, count(*) OVER w AS databases, median(us) OVER w AS fleet_us, median(reads) OVER w AS fleet_reads
+      FROM r WINDOW w AS (PARTITION BY pattern_text))
+SELECT database_id, pattern_text, databases, executions, us, fleet_us, us / nullif(fleet_us, 0), reads, fleet_reads
+FROM m WHERE databases > 1
+"""
+
 PATTERN_DRIFT_SQL = f"""
 WITH p AS (SELECT database_id, query_id, {_NORMALIZED} AS pattern_text FROM query_texts WHERE query_text IS NOT NULL),
 e AS (SELECT * FROM (SELECT DISTINCT ON (execution_id) * FROM query_executions)
