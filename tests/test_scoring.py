@@ -73,6 +73,18 @@ def test_penalty_touches(spark):
     assert pen == {"A": (200 + 50 + 500 * 2) * 2, "B": (200 + 50 + 500 * 1) * 2, "C": (200 + 50 + 500 * 2) * 2}
 
 
+def test_an_update_of_several_columns_touches_an_index_once(spark):
+    """Sets of written columns count once for each index, by the strongest column they share."""
+    made = spark.createDataFrame([(1, "T", f"u{i}", "update", cols, True) for i, cols in enumerate([["a", "b"], ["b", "a"], ["b"], ["z"]])],
+                                 "database_id long, table_name string, pattern_text string, kind string, written_cols array<string>, supported boolean")
+    cost = spark.createDataFrame([(1, f"u{i}", 10 ** i) for i in range(4)], "database_id long, pattern_text string, rows_written long")
+    index = spark.createDataFrame([(1, "T", "AB", [("a", False)], ["b"]), (1, "T", "BB", [("b", False)], ["b", "a"]), (1, "T", "C", [("c", False)], None)],
+                                  "database_id long, table_name string, index_name string, "
+                                  "key_cols array<struct<name:string,descending:boolean>>, includes array<string>")
+    got = {r.index_name: r.penalty_us for r in sc.write_penalty(index, made, cost, us_per_row=1).collect()}
+    assert got == {"AB": 2 * 11 + 100, "BB": 2 * 111, "C": 0}
+
+
 def test_greedy_picks_never_credit_benefit_twice(spark):
     shapes = sc.pattern_shapes(access(spark), costs(spark), pk(spark))
     cov = sc.whatif_coverage(candidates(spark), shapes)
@@ -82,13 +94,20 @@ def test_greedy_picks_never_credit_benefit_twice(spark):
                                         "storage_us long")
     scored = sc.score_candidates(candidates(spark), sc.read_benefit(cov, best), zero, storage)
     work = spark.createDataFrame([(1, 6_000_000)], "database_id long, workload_duration_us long")
-    picks = sc.top_recommendations(scored, cov, best, work, k=3).orderBy("rank").collect()
+    found, terms, after = sc.pick_greedily(scored, cov, best, work, k=3)
+    picks = found.orderBy("rank").collect()
     # Alone: B = 10000*(60+90+90+90+90)/100 = 4.2M; A = 4.05M; C = 1.2M.
     assert [p.index_name for p in picks] == ["B", "C", "A"]
     assert picks[0].benefit_us == 4_200_000
     # After B: C adds q7 (90) only; A adds 30 on q1.
     assert picks[1].benefit_us == 900_000 and picks[2].benefit_us == 300_000
     assert abs(picks[0].predicted_saving_pct - 70.0) < 1e-9
+    # Each pick's terms are its own increment, so together they are what all picks save.
+    own = {r.index_name: r.saved for r in terms.groupBy("index_name").agg(sc.summed_benefit().alias("saved")).collect()}
+    assert own == {p.index_name: p.benefit_us for p in picks}
+    durations = cov.select("pattern_text", "total_duration_us").distinct()
+    joint = after.join(durations, "pattern_text").agg(F.sum(F.col("best_gain_pct") * F.col("total_duration_us")) / 100).first()[0]
+    assert sum(own.values()) == joint
 
 
 def test_guardrails_never_drop_protected_indexes(spark):

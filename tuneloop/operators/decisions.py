@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tuneloop.functions.time import days_before, ts_lit
 from tuneloop.operators.candidates import empty_names, key_prefixes, unused_indexes
-from tuneloop.operators.scoring import idiv
+from tuneloop.operators.scoring import idiv, summed_benefit
 
 KEYS = ["database_id", "table_name", "index_name"]
 
@@ -125,7 +125,8 @@ def decide_actions(picks: DataFrame, proactive: DataFrame, usage: DataFrame, ind
 def explain_recommendations(actions: DataFrame, terms: DataFrame, top_n: int = 5) -> DataFrame:
     """For each action, the evidence behind it, strongest first.
 
-    A create lists the statement patterns it speeds up most (per-group top-n
+    ``terms`` holds what each creation saves beyond the indexes ranked before it. A create
+    lists the statement patterns it speeds up most (per-group top-n
     via a window, so no group is gathered whole); a drop or keep states the
     index's reads and writes in the period.
     """
@@ -135,7 +136,7 @@ def explain_recommendations(actions: DataFrame, terms: DataFrame, top_n: int = 5
            .agg(F.transform(F.array_sort(F.collect_list(F.struct(
                "_r", F.get(F.col("query_ids"), 0).alias("query_id"), "pattern_text", "benefit_us",
                "total_duration_us", "gain_pct"))), lambda e: e.dropFields("_r")).alias("evidence")))
-    sums = terms.groupBy(*KEYS).agg(F.sum("benefit_us").alias("_saved"), F.count(F.lit(1)).alias("_patterns"))
+    sums = terms.groupBy(*KEYS).agg(summed_benefit().alias("_saved"), F.count(F.lit(1)).alias("_patterns"))
     j = actions.join(top, KEYS, "left").join(sums, KEYS, "left")
     rationale = (F.when(F.col("action") == "create", F.format_string(
         "saves an estimated %d us over %d statement patterns (net score %.0f)",
@@ -159,17 +160,7 @@ def log_entries(actions: DataFrame, run_id: str, as_of) -> DataFrame:
                           "reason", "ddl", "evidence", "rationale")
 
 
-def recommendation_log(log: DataFrame, entries: DataFrame) -> DataFrame:
-    """The audit trail with a run's entries appended once.
-
-    An entry already logged for the same run and index is not added again, so
-    repeating a run adds nothing.
-    """
-    new = entries.join(log.select("run_id", "database_id", "index_name"),
-                       ["run_id", "database_id", "index_name"], "left_anti")
-    return log.select(*entries.columns).unionByName(new)
-
-
 def mark_latest(log: DataFrame) -> DataFrame:
-    w = Window.partitionBy("database_id", "index_name").orderBy(F.col("decided_at").desc(), F.col("run_id").desc())
+    """Flag the newest entry of every index; index names are unique within a table only."""
+    w = Window.partitionBy(*KEYS).orderBy(F.col("decided_at").desc(), F.col("run_id").desc())
     return log.withColumn("is_latest", F.row_number().over(w) == 1)

@@ -86,36 +86,46 @@ def best_existing(existing_coverage: DataFrame) -> DataFrame:
 
 
 def benefit_terms(coverage: DataFrame, best: DataFrame) -> DataFrame:
-    """Per candidate and pattern: the time saved beyond the best existing index."""
+    """Per candidate and pattern: the time saved beyond the best existing index, and by how many percent."""
     j = coverage.join(best, ["database_id", "table_name", "pattern_text"], "left")
     extra = F.greatest(F.lit(0), F.col("gain_pct") - F.coalesce("best_gain_pct", F.lit(0)))
-    return (j.withColumn("benefit_us", idiv(F.col("total_duration_us") * extra, 100))
+    return (j.withColumn("extra_pct", extra).withColumn("benefit_us", idiv(F.col("total_duration_us") * F.col("extra_pct"), 100))
             .filter(F.col("benefit_us") > 0))
 
 
+def summed_benefit():
+    """The benefit of several terms together, rounded once."""
+    return idiv(F.sum(F.col("total_duration_us").cast("decimal(38,0)") * F.col("extra_pct")), 100)
+
+
 def read_benefit(coverage: DataFrame, best: DataFrame) -> DataFrame:
     """Per candidate: summed time saved beyond the best existing index."""
     return (benefit_terms(coverage, best)
             .groupBy("database_id", "table_name", "index_name")
-            .agg(idiv(F.sum(F.col("total_duration_us").cast("decimal(38,0)") * F.greatest(
-                F.lit(0), F.col("gain_pct") - F.coalesce("best_gain_pct", F.lit(0)))), 100).alias("benefit_us")))
+            .agg(summed_benefit().alias("benefit_us")))
 
 
 def write_penalty(candidates: DataFrame, access: DataFrame, costs: DataFrame, us_per_row: int = 2) -> DataFrame:
-    """Write amplification: rows written by statements that must maintain the index."""
+    """Write amplification: rows written by statements that must maintain the index.
+
+    Written rows are summed first: inserts and deletes, which touch every index, per table, and
+    updates per set of written columns. An index then meets only the sets that share a column with it.
+    """
+    table = ["database_id", "table_name"]
     writes = (access.filter(F.col("supported") & F.col("kind").isin("insert", "update", "delete"))
-              .join(costs.select("database_id", "pattern_text", "rows_written"), ["database_id", "pattern_text"])
-              .select("database_id", "table_name", "kind", F.coalesce("written_cols", empty_names()).alias("_written"),
-                      "rows_written"))
-    c = candidates.select("database_id", "table_name", "index_name", "key_cols",
-                          F.coalesce("includes", empty_names()).alias("_incl"))
-    touches = (F.when(F.col("kind") != "update", F.lit(1))
-               .when(F.arrays_overlap("_written", key_names(F.col("key_cols"))), F.lit(2))
-               .when(F.arrays_overlap("_written", "_incl"), F.lit(1)).otherwise(F.lit(0)))
-    return (c.join(writes, ["database_id", "table_name"])
-            .groupBy("database_id", "table_name", "index_name")
-            .agg((F.coalesce(F.sum(F.col("rows_written") * touches), F.lit(0)) * int(us_per_row))
-                 .cast("bigint").alias("penalty_us")))
+              .join(costs.select("database_id", "pattern_text", "rows_written"), ["database_id", "pattern_text"]))
+    always = writes.filter("kind <> 'update'").groupBy(*table).agg(F.sum("rows_written").alias("_always"))
+    updates = (writes.filter("kind = 'update'").groupBy(*table, F.array_sort(F.array_distinct("written_cols")).alias("_set"))
+               .agg(F.sum("rows_written").alias("_rows")).select("*", F.explode("_set").alias("_column")))
+    role = lambda names, weight: F.transform(names, lambda n: F.struct(n.alias("_column"), F.lit(weight).alias("_touches")))
+    held = F.concat(role(key_names(F.col("key_cols")), 2), role(F.coalesce("includes", empty_names()), 1))
+    keys = [*table, "index_name"]
+    touched = (candidates.select(*keys, F.inline(held)).join(updates, [*table, "_column"])
+               .groupBy(*keys, "_set").agg((F.max("_touches") * F.first("_rows")).alias("_rows"))
+               .groupBy(*keys).agg(F.sum("_rows").alias("_updated")))
+    rows = F.coalesce("_always", F.lit(0)) + F.coalesce("_updated", F.lit(0))
+    return (candidates.select(*keys).distinct().join(always, table, "left").join(touched, keys, "left")
+            .select(*keys, (rows * int(us_per_row)).cast("bigint").alias("penalty_us")))
 
 
 def score_candidates(candidates: DataFrame, benefit: DataFrame, penalty: DataFrame, storage: DataFrame) -> DataFrame:
@@ -134,8 +144,8 @@ def workload_durations(costs: DataFrame) -> DataFrame:
     return costs.groupBy("database_id").agg(F.sum("total_duration_us").alias("workload_duration_us"))
 
 
-def top_recommendations(scored: DataFrame, coverage: DataFrame, best: DataFrame, workload: DataFrame,
-                        k: int = 3) -> DataFrame:
+def pick_greedily(scored: DataFrame, coverage: DataFrame, best: DataFrame, workload: DataFrame,
+                  k: int = 3) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Up to ``k`` positive-scoring indexes per database, picked greedily.
 
     Each round rescores every remaining candidate against the best gain of the
@@ -143,11 +153,15 @@ def top_recommendations(scored: DataFrame, coverage: DataFrame, best: DataFrame,
     ties go by index name. Rounds run for all databases at once; each round's
     pick and best gains are checkpointed, so a round's plan stays small and
     the picks are a union of ``k`` checkpointed sets.
+
+    Returns the picks; the benefit terms of each, as they stood in its round, so that the
+    terms of a database's picks add up to what they save together; and the best gain of every
+    pattern with all picks in place.
     """
     keys = ["database_id", "table_name", "index_name"]
     costs = scored.select(*keys, "key_cols", "includes", "penalty_us", "storage_us")
     best_now = checkpointed(best)
-    picks = None
+    picks = terms = None
     for round_no in range(1, int(k) + 1):
         benefit = read_benefit(coverage, best_now)
         cand = costs if picks is None else costs.join(picks.select(*keys), keys, "left_anti")
@@ -160,15 +174,24 @@ def top_recommendations(scored: DataFrame, coverage: DataFrame, best: DataFrame,
                 .withColumn("rank", F.lit(round_no)))
         pick = checkpointed(pick)
         picks = pick if picks is None else picks.unionByName(pick)
-        gains = (coverage.join(pick.select(*keys), keys, "left_semi")
-                 .select("database_id", "table_name", "pattern_text", F.col("gain_pct").alias("best_gain_pct")))
+        served = coverage.join(pick.select(*keys), keys, "left_semi")
+        saved = benefit_terms(served, best_now)
+        terms = saved if terms is None else terms.unionByName(saved)
+        gains = (served.select("database_id", "table_name", "pattern_text", F.col("gain_pct").alias("best_gain_pct")))
         best_now = checkpointed(best_now.unionByName(gains).groupBy("database_id", "table_name", "pattern_text")
                                 .agg(F.max("best_gain_pct").alias("best_gain_pct")))
-    return (picks.join(workload, "database_id", "left")
-            .withColumn("predicted_saving_pct",
-                        F.try_divide(100.0 * F.col("benefit_us"), F.col("workload_duration_us")))
-            .select("database_id", F.col("rank").cast("int"), "table_name", "index_name", "key_cols", "includes",
-                    "benefit_us", "penalty_us", "storage_us", "score", "predicted_saving_pct"))
+    picks = (picks.join(workload, "database_id", "left")
+             .withColumn("predicted_saving_pct",
+                         F.try_divide(100.0 * F.col("benefit_us"), F.col("workload_duration_us")))
+             .select("database_id", F.col("rank").cast("int"), "table_name", "index_name", "key_cols", "includes",
+                     "benefit_us", "penalty_us", "storage_us", "score", "predicted_saving_pct"))
+    return picks, terms, best_now
+
+
+def top_recommendations(scored: DataFrame, coverage: DataFrame, best: DataFrame, workload: DataFrame,
+                        k: int = 3) -> DataFrame:
+    """The picks of ``pick_greedily`` alone."""
+    return pick_greedily(scored, coverage, best, workload, k)[0]
 
 
 def backtest_picks(picks: DataFrame, later_shapes: DataFrame, later_best: DataFrame, later_workload: DataFrame,

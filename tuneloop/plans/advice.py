@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from functools import cached_property
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tuneloop.operators import scoring as sc
 from tuneloop.operators import telemetry as tm
 from tuneloop.session import checkpointed, new_path
 from tuneloop.sources.tables import scan_table
-from tuneloop.sources.versions import new_version_path, read_latest, write_version
+from tuneloop.sources.versions import latest_version, list_dirs, new_version_path, write_version
 
 SPAN_START = "2025-11-01 00:00:00"
 SPAN_END = "2025-12-01 00:00:00"
@@ -136,9 +137,13 @@ class Advisor:
         return checkpointed(sc.score_candidates(self.candidates, self.benefit, self.penalty, self.storage))
 
     @cached_property
+    def greedy(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The picks, what each saves beyond those before it, and the best gains with all of them in place."""
+        return sc.pick_greedily(self.scored, self.coverage, self.best, sc.workload_durations(self.costs), self.k)
+
+    @property
     def picks(self) -> DataFrame:
-        return sc.top_recommendations(self.scored, self.coverage, self.best, sc.workload_durations(self.costs),
-                                      self.k)
+        return self.greedy[0]
 
     @cached_property
     def pattern_forecast(self) -> DataFrame:
@@ -173,8 +178,10 @@ class Advisor:
 
     @cached_property
     def explained(self) -> DataFrame:
-        terms = sc.benefit_terms(self.coverage, self.best)
-        return dec.explain_recommendations(self.guarded, terms)
+        """The actions with their evidence: picks by their own round, creations ahead of load beyond all picks."""
+        picks, terms, best = self.greedy
+        others = self.coverage.join(picks.select(*dec.KEYS), dec.KEYS, "left_anti")
+        return checkpointed(dec.explain_recommendations(self.guarded, terms.unionByName(sc.benefit_terms(others, best))))
 
 
 def _advisor(spark, root, **kw) -> Advisor:
@@ -361,10 +368,18 @@ def _log_rows(a: Advisor) -> DataFrame:
 
 
 def append_log(spark: SparkSession, a: Advisor, log_root: str, run_id: str, as_of) -> DataFrame:
+    """Add a run's entries to the log, which keeps each run in a folder of its own; a run logged before adds nothing."""
     entries = dec.log_entries(_log_rows(a), run_id, as_of)
-    log = read_latest(spark, log_root, entries.schema)
-    path = write_version(dec.recommendation_log(log, entries), log_root)
-    return dec.mark_latest(spark.read.parquet(path))
+    own = f"{log_root.rstrip('/')}/run={quote(run_id, safe='')}"
+    if latest_version(spark, own) is None:
+        write_version(entries, own)
+    return read_log(spark, log_root)
+
+
+def read_log(spark: SparkSession, log_root: str) -> DataFrame:
+    """All logged runs, with the latest entry of every index marked."""
+    runs = [path for path in (latest_version(spark, run) for run in list_dirs(spark, log_root)) if path]
+    return dec.mark_latest(spark.read.parquet(*sorted(runs)))
 
 
 def rollout_waves(spark: SparkSession, root: str, sizes: tuple[int, ...] = (2, 8)) -> DataFrame:
