@@ -11,7 +11,7 @@ from tuneloop.operators import telemetry as tm
 from tuneloop.session import new_path
 from tuneloop.sources import feature_store as fs
 from tuneloop.sources import versions
-from tuneloop.sources.tables import scan_table
+from tuneloop.sources.tables import read_telemetry, scan_table
 
 T0 = dt.datetime(2025, 11, 10)
 
@@ -123,6 +123,19 @@ def _stats_rows(spark, rows):
          for q, t, n in rows], schemas.INTERVAL_STATS)
 
 
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_text_exports_read_like_parquet(spark, sf001, fmt):
+    rows = scan_table(spark, sf001, "query_executions").limit(500)
+    folder = new_path(spark, f"test_{fmt}")
+    rows.write.format(fmt).options(header=True).save(folder)
+    window = ("2025-11-02", "2025-11-20 12:00:00")
+    got = read_telemetry(spark, folder, *window, fmt=fmt)
+    want = spark.read.schema(got.schema).format(fmt).options(header=True).load(folder).filter(tm.in_period("executed_at", *window))
+    assert got.schema == schemas.QUERY_EXECUTIONS and sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    kept = {r.execution_id for r in rows.filter(tm.in_period("executed_at", *window)).collect()}
+    assert kept and {r.execution_id for r in got.collect()} == kept
+
+
 def test_stream_store_rewrites_only_the_hours_a_batch_touches(spark):
     store = new_path(spark, "hourly_store")
     first = [(1, "2025-11-01 10:00:00", 2), (2, "2025-11-01 10:15:00", 1), (1, "2025-11-01 11:30:00", 4)]

@@ -5,6 +5,10 @@ import datetime as dt
 from tuneloop import schemas
 from tuneloop.operators import constraints as cons
 from tuneloop.operators import tickets as ops
+from tuneloop.plans import tickets as jobs
+from tuneloop.session import new_path
+from tuneloop.sources.buckets import BucketTable
+from tuneloop.sources.tables import scan_table
 
 AS_OF = "2025-12-01 00:00:00"
 D = dt.datetime(2025, 12, 1)
@@ -81,6 +85,30 @@ def test_merge_is_idempotent_and_order_free(spark):
     assert {r.ticket_id: r.status for r in ab.collect()}[1] == "Closed"
 
 
+def test_a_small_merge_rewrites_only_its_buckets(spark):
+    store = new_path(spark, "test_tickets")
+    merge = lambda rows: {r.ticket_id: r.status for r in jobs.merge_tickets(spark, store, tickets(spark, rows), buckets=8).collect()}
+    folders = lambda: BucketTable(spark, store, schemas.TICKETS, "ticket_id").folders
+    first = merge([t(i, updated_days_ago=5) for i in range(100)] + [t(7, status="Closed", updated_days_ago=4)])
+    before = folders()
+    assert len(first) == 100 and first[7] == "Closed" and len(before) == 8
+    after = merge([t(1, status="Closed", updated_days_ago=1), t(2, status="Closed", updated_days_ago=9), t(7, updated_days_ago=4)])
+    assert after == first | {1: "Closed"}
+    assert sum(folders()[b] != before[b] for b in before) == 1
+    changed = folders()
+    assert merge([t(i, updated_days_ago=5) for i in range(100)]) == after and folders() == changed
+    assert merge([t(500)]) == after | {500: "Open"} and merge([]) == after | {500: "Open"}
+
+
+def test_nulls_and_lengths_take_one_scan_a_table(spark, sf001):
+    tables = [scan_table(spark, sf001, n) for n in ("departments", "users", "tickets")]
+    plan = cons.check_lengths(*tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 3
+    both = cons.row_faults(tables[2], "tickets", tables[2].columns, cons.LENGTH_LIMITS)
+    assert both._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    assert {r.rule for r in both.collect()} == {"not_null", "too_long"}
+
+
 def test_reads_on_an_empty_department(spark):
     users = spark.createDataFrame([(1, 2, "Ann", None)], schemas.USERS)
     depts = spark.createDataFrame([(2, "Two"), (11, "Empty")], schemas.DEPARTMENTS)
@@ -112,7 +140,6 @@ def test_constraint_checks(spark):
 
 
 def test_read_plan_prunes_and_pushes_down(spark, sf001):
-    from tuneloop.plans import tickets as jobs
     plan = jobs.tickets_in_range(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "body" not in plan.split("ReadSchema")[1].split("\n")[0]
@@ -123,7 +150,6 @@ def test_read_plan_prunes_and_pushes_down(spark, sf001):
 
 def test_current_matching_equals_filtering_the_current_table(spark, sf001):
     from pyspark.sql import functions as F
-    from tuneloop.sources.tables import scan_table
     raw = scan_table(spark, sf001, "tickets")
     for cond in [F.col("department_id") == 3, F.col("status") == "Open", F.col("priority").isNull()]:
         a = sorted(map(tuple, ops.current_matching(raw, cond).collect()))

@@ -33,6 +33,22 @@ REFERENCES = [
 ]
 
 
+def row_faults(df: DataFrame, table: str, required=(), limits: dict | None = None) -> DataFrame:
+    """Nulls in ``required`` columns and strings over their limit in UTF-16 units, found in one scan.
+
+    One row per fault: table_name, row_key, rule (not_null or too_long), column_name, and for
+    long strings the value and its units.
+    """
+    none = F.lit(None)
+    fault = lambda rule, c, value, units: F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name"),
+                                                   value.cast("string").alias("value"), units.cast("int").alias("units"))
+    found = [F.when(F.col(c).isNull(), fault("not_null", c, none, none)) for c in required]
+    found += [F.when(utf16_units(F.col(c)) > n, fault("too_long", c, F.col(c), utf16_units(F.col(c))))
+              for (t, c), n in (limits or {}).items() if t == table]
+    return df.select(F.lit(table).alias("table_name"), F.col(TABLE_KEYS[table]).alias("row_key"),
+                     F.inline(F.array_compact(F.array(*found))))
+
+
 def check_not_null(df: DataFrame, cols=None, key: str = "ticket_id") -> DataFrame:
     """One row per input row and required column that is null there, in one scan."""
     cols = list(cols or df.columns)
@@ -40,23 +56,12 @@ def check_not_null(df: DataFrame, cols=None, key: str = "ticket_id") -> DataFram
     return df.select(F.col(key), F.explode(F.array_compact(flags)).alias("column_name"))
 
 
-def _too_long(df: DataFrame, table: str, key: str, col: str, limit: int) -> DataFrame:
-    return (df.select(F.lit(table).alias("table_name"), F.col(key).alias("row_key"),
-                      F.lit(col).alias("column_name"), F.col(col).alias("value"),
-                      utf16_units(F.col(col)).alias("units"))
-            .filter(F.col("units") > limit))
-
-
-def _long_values(tables: dict, limits: dict) -> DataFrame:
-    parts = [_too_long(tables[t], t, TABLE_KEYS[t], c, n) for (t, c), n in limits.items()]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def check_lengths(departments: DataFrame, users: DataFrame, tickets: DataFrame,
                   limits: dict | None = None) -> DataFrame:
     """Strings over their declared limit, counted in UTF-16 units; nulls are not checked."""
+    limits = limits or LENGTH_LIMITS
     tables = {"departments": departments, "users": users, "tickets": tickets}
-    return (_long_values(tables, limits or LENGTH_LIMITS)
+    return (reduce(DataFrame.unionByName, [row_faults(tables[t], t, limits=limits) for t in sorted({t for t, _ in limits})])
             .groupBy("table_name", "row_key", "column_name")
             .agg(F.max("units").alias("units")))
 
@@ -94,18 +99,12 @@ def violation_report(departments: DataFrame, users: DataFrame, tickets: DataFram
     parts = []
     for name, df in tables.items():
         key = TABLE_KEYS[name]
-        nulls = check_not_null(df, df.columns, key)
-        parts.append(nulls.select(F.lit(name).alias("table_name"), F.col(key).alias("row_key"),
-                                  F.lit("not_null").alias("rule"), "column_name",
-                                  F.lit(None).cast("string").alias("value")))
+        parts.append(row_faults(df, name, df.columns, LENGTH_LIMITS).drop("units"))
         dups = check_primary_key(df, key)
         parts.append(dups.select(F.lit(name).alias("table_name"), F.col(key).alias("row_key"),
                                  F.lit("duplicate_key").alias("rule"),
                                  F.lit(None).cast("string").alias("column_name"),
                                  F.col("row_count").cast("string").alias("value")))
-    long = _long_values(tables, LENGTH_LIMITS)
-    parts.append(long.select("table_name", "row_key", F.lit("too_long").alias("rule"),
-                             "column_name", "value"))
     orphans = reduce(DataFrame.unionByName,
                      [_orphans(tables[c], c, col, tables[p], pk) for c, col, p, pk in REFERENCES])
     parts.append(orphans.select("table_name", "row_key", F.lit("orphan").alias("rule"),

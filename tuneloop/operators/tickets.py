@@ -207,6 +207,13 @@ def merge_ticket_changes(current: DataFrame, batch: DataFrame) -> DataFrame:
     return current_tickets(current.select(*TICKET_COLUMNS).unionByName(batch.select(*TICKET_COLUMNS)))
 
 
+def newer_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """The tickets of a batch that ``current`` lacks or holds in an older version, each once."""
+    known = current.select("ticket_id", F.col("updated_at").alias("_known"))
+    return (current_tickets(batch.select(*TICKET_COLUMNS)).join(known, "ticket_id", "left")
+            .filter(F.col("_known").isNull() | (F.col("_known") < F.col("updated_at"))).select(*TICKET_COLUMNS))
+
+
 def covering_copy(df: DataFrame, keys, includes, primary_key) -> DataFrame:
     """A narrow copy holding an index's keys, includes and primary key, clustered by the keys.
 

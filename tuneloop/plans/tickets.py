@@ -14,9 +14,10 @@ from tuneloop import schemas
 from tuneloop.functions.time import days_before, ts_lit
 from tuneloop.operators import constraints as cons
 from tuneloop.operators import tickets as ops
-from tuneloop.session import new_path
+from tuneloop.session import checkpointed, new_path
+from tuneloop.sources.buckets import BucketTable
 from tuneloop.sources.tables import scan_table
-from tuneloop.sources.versions import read_latest, write_version
+from tuneloop.sources.versions import write_version
 
 AS_OF = "2025-12-01 00:00:00"
 
@@ -92,11 +93,21 @@ def assign_identity(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 
 def merge_ticket_changes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Merge the export into a persistent current-tickets table and return its new version."""
-    store = store or new_path(spark, "current_tickets")
-    current = read_latest(spark, store, schemas.TICKETS)
-    merged = ops.merge_ticket_changes(current, scan_table(spark, root, "tickets"))
-    return spark.read.schema(schemas.TICKETS).parquet(write_version(merged, store))
+    """Merge the export into the persistent table of current tickets and return that table."""
+    return merge_tickets(spark, store or new_path(spark, "current_tickets"), scan_table(spark, root, "tickets"))
+
+
+def merge_tickets(spark: SparkSession, store: str, batch: DataFrame, buckets: int = 32) -> DataFrame:
+    """Merge a batch of ticket rows into ``store``, a table in hash buckets of ticket_id.
+
+    Only buckets that get a new or newer ticket are rewritten; a repeated or older batch
+    writes nothing. ``buckets`` is for a new store: as many as make files of a few hundred megabytes.
+    """
+    table = BucketTable(spark, store, schemas.TICKETS, "ticket_id", buckets)
+    batch = batch if not table.folders else checkpointed(ops.newer_versions(table.read(table.buckets_of(batch)), batch))
+    touched = table.buckets_of(batch)
+    table.replace(touched, ops.merge_ticket_changes(table.read(touched & set(table.folders)), batch))
+    return table.read()
 
 
 def materialize_covering_table(spark: SparkSession, root: str, store: str | None = None,
