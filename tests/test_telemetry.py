@@ -125,7 +125,7 @@ def _stats_rows(spark, rows):
 
 @pytest.mark.parametrize("fmt", ["csv", "json"])
 def test_text_exports_read_like_parquet(spark, sf001, fmt):
-    rows = scan_table(spark, sf001, "query_executions").limit(500)
+    rows = scan_table(spark, sf001, "query_executions").filter("execution_id % 9 = 0")
     folder = new_path(spark, f"test_{fmt}")
     rows.write.format(fmt).options(header=True).save(folder)
     window = ("2025-11-02", "2025-11-20 12:00:00")
