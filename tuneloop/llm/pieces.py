@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from functools import lru_cache
+from sys import getsizeof
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -15,15 +17,20 @@ PIECES = re.compile(rf"[{SPACE}]*[A-Za-z0-9À-ÖØ-öø-ƿ]+(?=[.,{SPACE}])"
                     rf"|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 
+# Bytes that a dictionary takes for an entry.
+PLACE = 100
+
+
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers up to ``limit`` pieces.
+    """Encodes texts piece by piece and remembers pieces.
 
     New pieces are encoded in one go, held apart by one of the tokenizer's own
-    special tokens, before and after which it always splits.
+    special tokens, before and after which it always splits. Once the pieces known take ``limit`` bytes
+    they become the older ones, of which only those seen again are kept, so at most twice that is held.
     """
 
-    def __init__(self, tokenizer: str, limit: int = 250_000):
-        self.tokenizer, self.limit, self.known = Tokenizer.from_str(tokenizer), limit, {}
+    def __init__(self, tokenizer: str, limit: int = 64 << 20):
+        self.tokenizer, self.limit, self.known, self.older, self.held = Tokenizer.from_str(tokenizer), limit, {}, {}, 0
         marks = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items()
                  if t.special and not (t.lstrip or t.rstrip or t.single_word)]
         self.mark_id, self.mark = marks[0] if marks else (None, None)
@@ -43,7 +50,17 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text, as ``tokenizer.encode`` gives them without special tokens."""
         pieces = [PIECES.findall(t) for t in texts]
-        if len(self.known) > self.limit:
-            self.known.clear()
-        self._learn(list(set().union(*pieces) - self.known.keys()))
+        if self.held > self.limit:
+            self.known, self.older, self.held = {}, self.known, 0
+        missing = set().union(*pieces) - self.known.keys()
+        again = missing & self.older.keys()
+        self.known.update((p, self.older[p]) for p in again)
+        self._learn(list(missing - again))
+        self.held += sum(PLACE + getsizeof(p) + getsizeof(self.known[p]) for p in missing)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.uint32) for p in pieces]
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer: str) -> PieceEncoder:
+    """The encoder of this Python worker, which keeps what it knows from one task to the next."""
+    return PieceEncoder(tokenizer)

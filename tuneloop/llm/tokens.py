@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tuneloop.llm.blocks import pack_block, unpack_block
 from tuneloop.llm.common import chunk_count, read_table, staged
-from tuneloop.llm.pieces import PieceEncoder
+from tuneloop.llm.pieces import worker_encoder
 from tuneloop.session import new_path
 
 BLOCK = 4096
@@ -64,7 +64,7 @@ def write_token_file(docs: DataFrame, tokenizer_path: str, path: str, end_id: in
 
     def encode(batches):
         part, page, before, held, docs, ids = TaskContext.get().partitionId(), 0, 0, 0, [], []
-        end, encoder = np.array([end_id], np.uint32), PieceEncoder(tokenizer.value)
+        end, encoder = np.array([end_id], np.uint32), worker_encoder(tokenizer.value)
         for batch in batches:
             names, texts = [None if pd.isna(x) else int(x) for x in batch.doc_id], batch.text.tolist()
             for rows in _groups(texts):
