@@ -146,15 +146,30 @@ def _slices(texts: list[str], size: int = 1 << 20):
             begin, held = i + 1, 0
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = 4000, seed: int = 5) -> tuple[DataFrame, float]:
+    """The texts (text, toxic) of about ``per_class`` toxic and as many clean documents, and the share of toxic labels.
+
+    The sample is drawn from the labels (doc_id, toxic) by a hash of the id, so only as many
+    ids meet the documents, and no other text is moved.
+    """
+    labels = labels.select("doc_id", "toxic").filter(F.col("toxic").isin(0, 1)).dropDuplicates(["doc_id"])
+    counts = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(1 << 53))
+    least = F.when(F.col("toxic") == 1, per_class / max(counts[1], 1)).otherwise(per_class / max(counts[0], 1))
+    sample = docs.select("doc_id", "text").join(F.broadcast(labels.filter(draw < least)), "doc_id").select("text", "toxic")
+    return sample, counts[1] / max(counts[0] + counts[1], 1)
+
+
 def train_toxicity_model(rows: DataFrame, per_class: int = 4000, words: int = 20000, evident: float = 15.0,
-                         seed: int = 3) -> ToxicityModel | None:
+                         seed: int = 3, share: float | None = None) -> ToxicityModel | None:
     """Fit on about ``per_class`` toxic and as many clean rows (text, toxic), picked by a hash of their text.
 
     Every sentence carries its document's label. Words whose log-likelihood ratio
     in favour of toxic documents exceeds ``evident`` are the toxic ones; the most
     frequent and as many hashed picks of the others are the clean ones, ``words`` of
     each kind at most. Rows without text or label are left out, copies of a text
-    count once. None when either class is missing or no word stands out.
+    count once. ``share`` is how common toxic texts are where the model is used, by default as
+    in the rows. None when either class is missing or no word stands out.
     """
     rows = rows.filter(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select("text", "toxic")
     counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
@@ -172,9 +187,9 @@ def train_toxicity_model(rows: DataFrame, per_class: int = 4000, words: int = 20
     seen = chosen.mapInPandas(sentence_words, "word string, toxic int").groupBy("word").agg(
         F.sum("toxic").alias("bad"), F.count("*").alias("n"))
     base = chosen.agg(F.avg("toxic")).first()[0]
-    share, log = F.col("bad") / F.col("n"), lambda part, of: F.when(part > 0, part * F.log(part / F.col("n") / of)).otherwise(0)
+    bad_share, log = F.col("bad") / F.col("n"), lambda part, of: F.when(part > 0, part * F.log(part / F.col("n") / of)).otherwise(0)
     ratio = 2 * (log(F.col("bad"), base) + log(F.col("n") - F.col("bad"), 1 - base))
-    seen = staged(seen.withColumn("ratio", F.when(share > base, ratio).otherwise(-ratio)), "toxicity_words")
+    seen = staged(seen.withColumn("ratio", F.when(bad_share > base, ratio).otherwise(-ratio)), "toxicity_words")
     clean = seen.filter("ratio < 1 and n > bad")
     toxic = seen.filter(F.col("ratio") > evident).orderBy(F.desc("ratio"), "word").limit(words).collect()
     common = clean.orderBy(F.desc("n"), "word").limit(words // 5).collect()
@@ -191,7 +206,7 @@ def train_toxicity_model(rows: DataFrame, per_class: int = 4000, words: int = 20
 
     found = sorted(chosen.mapInPandas(evidence, "evidence array<double>, toxic int").collect())
     model.fit_level(np.array([r["evidence"] for r in found]), np.array([r["toxic"] for r in found]),
-                    counts[1] / (counts[0] + counts[1]))
+                    counts[1] / (counts[0] + counts[1]) if share is None else share)
     return model
 
 
@@ -216,7 +231,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, keep: list[str]
 def document_toxicity(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
     """The toxicity of every document, learned from the labels of three quarters of them."""
     docs = read_table(spark, root, "documents").withColumn("held_out", held_out_id("doc_id", 4))
-    labels = read_table(spark, root, "labels").select("doc_id", "toxic").filter("toxic is not null").dropDuplicates(["doc_id"])
-    model = train_toxicity_model(docs.filter(~F.col("held_out")).join(labels, "doc_id").select("text", "toxic"))
+    labels = read_table(spark, root, "labels").filter(~held_out_id("doc_id", 4))
+    sample, share = labelled_sample(docs, labels)
+    model = train_toxicity_model(sample, share=share)
     return score_toxicity(docs, model, ["doc_id", "held_out"]).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int"))
