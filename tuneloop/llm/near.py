@@ -19,12 +19,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneloop.llm.common import read_table, shuffle_partitions, staged
+from tuneloop.llm.common import chunk_count, read_table, shuffle_partitions, staged
 from tuneloop.llm.graph import connected_components, local_components
 from tuneloop.llm.keys import SpanKeys, mixed
 
 U = np.uint64
 PARTS, SPARE, SEEDS = 3, 1, 8
+KEPT = 5
 BLOCK = 1 << 20
 BLOCK_SETS = 1 << 13
 PAIRS = 1 << 21
@@ -125,13 +126,26 @@ def _spanning(edges: np.ndarray) -> np.ndarray:
     return np.stack([nodes[other], nodes[label[other]]])
 
 
+def _shortened(keys: np.ndarray) -> bytes:
+    """The low ``KEPT`` bytes of each key."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEPT].tobytes()
+
+
+def _widened(data: bytes) -> np.ndarray:
+    keys = np.zeros((len(data) // KEPT, 8), np.uint8)
+    keys[:, :KEPT] = np.frombuffer(data, np.uint8).reshape(-1, KEPT)
+    return keys.view("<u8").ravel()
+
+
 def candidate_edges(sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges (a, b) that connect all set keys sharing a signature.
 
     A task connects the sets of its own documents first and passes on each signature
-    once, in the name of one set for each connected part.
+    once, in the name of one set for each connected part. Buckets grow in number with the texts. A
+    signature passes on as its bucket and ``KEPT`` more bytes: enough to tell signatures
+    apart but for a few, which cost a comparison and lose no link.
     """
-    buckets = 2 * shuffle_partitions(sets.sparkSession)
+    buckets = 2 * chunk_count(sets)
     schema = "bucket int, signature binary, owner binary, sizes binary, a binary, b binary"
 
     def connect(found: list, owners: list) -> pd.DataFrame:
@@ -145,7 +159,7 @@ def candidate_edges(sets: DataFrame, words: int, percent: int) -> DataFrame:
         for k in np.split(order, np.flatnonzero(np.diff(home[order])) + 1):
             if len(k):
                 owners, sizes = np.unique(owner[k], return_counts=True)
-                rows.append((int(home[k[0]]), signature[k].tobytes(), owners.tobytes(), sizes.astype(np.uint32).tobytes(),
+                rows.append((int(home[k[0]]), _shortened(signature[k] // U(buckets)), owners.tobytes(), sizes.astype(np.uint32).tobytes(),
                              b"", b""))
         rows += [(i // 4096 % buckets, b"", b"", b"", *(x[i:i + 4096].tobytes() for x in edges)) for i in range(0, edges.shape[1], 4096)]
         return pd.DataFrame(rows, columns=["bucket", "signature", "owner", "sizes", "a", "b"])
@@ -168,7 +182,7 @@ def candidate_edges(sets: DataFrame, words: int, percent: int) -> DataFrame:
 
     def join(frame: pd.DataFrame) -> pd.DataFrame:
         owner = np.repeat(np.frombuffer(b"".join(frame.owner), np.int64), np.frombuffer(b"".join(frame.sizes), np.uint32))
-        edges = _stars(np.frombuffer(b"".join(frame.signature), U), owner)[2]
+        edges = _stars(_widened(b"".join(frame.signature)), owner)[2]
         passed = np.stack([np.frombuffer(b"".join(frame[c]), np.int64) for c in "ab"])
         return pd.DataFrame(_spanning(np.hstack([edges, passed])).T, columns=["a", "b"])
 
