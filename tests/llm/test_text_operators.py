@@ -77,6 +77,14 @@ def test_near_duplicates_equal_all_pairs(docs, rows, none, width, percent):
     assert near.near_duplicates(none).count() == 0
 
 
+def test_clusters_cut_into_blocks_by_size_lose_no_link(docs, monkeypatch):
+    """Blocks of a few sets give the groups that whole clusters give."""
+    groups = lambda: Counter(map(tuple, near.near_duplicates(docs, 3, 60).select("doc_id", "n_shingles", "component_id").collect()))
+    whole = groups()
+    monkeypatch.setattr(near, "BLOCK", 60)
+    assert groups() == whole and sum(doc != group for doc, _, group in whole) > 20
+
+
 def test_many_short_near_copies_are_compared_in_little_memory(spark, monkeypatch):
     notices = [f"{' '.join(VOCABULARY[:20])} {i} {i % 3}" for i in range(5000)]
     sets, every = list(near.shingle_sets(notices, 2)), np.arange(5000)

@@ -12,11 +12,12 @@ the block's common shingles, which makes large groups of near copies cheap.
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tuneloop.llm.common import chunk_count, read_table, shuffle_partitions, staged
@@ -239,6 +240,25 @@ def links_between(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, p
         yield upper[i], right[j]
 
 
+def _size_blocks(sets: DataFrame, percent: int) -> DataFrame:
+    """For every set size of a cluster: its place in blocks of bounded size, and the blocks it must meet.
+
+    Blocks follow one another by set size. A set of size n can only be similar to sets between
+    ``percent`` of n and n over ``percent``, so it meets the blocks that hold those, from ``first`` to ``last``.
+    The result is stored, so that Spark knows how small it is when it joins it with the sets.
+    """
+    share = F.greatest(F.sum("n") / BLOCK, F.count("*") / BLOCK_SETS)
+    upward = Window.partitionBy("cluster").orderBy("n")
+    sizes = sets.groupBy("cluster", "n").agg(share.alias("share"))
+    sizes = sizes.withColumn("end", F.sum("share").over(upward)).withColumn("before", F.col("end") - F.col("share"))
+    near_by = math.ceil(1e6 * math.log(100 / percent)) + 1
+    around = Window.partitionBy("cluster").orderBy(F.floor(1e6 * F.log("n"))).rangeBetween(-near_by, near_by)
+    return staged(sizes.withColumn("packed", F.max("end").over(Window.partitionBy("cluster")) < 1 / 16)
+                  .withColumn("first", F.when(F.col("packed"), 0).otherwise(F.floor(F.min("before").over(around))).cast("int"))
+                  .withColumn("last", F.when(F.col("packed"), 0).otherwise(F.floor(F.max("end").over(around))).cast("int"))
+                  .drop("end"), "near_blocks")
+
+
 def linked_sets(texts: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges (a, b) that join all similar sets of each cluster.
 
@@ -256,14 +276,13 @@ def linked_sets(texts: DataFrame, clusters: DataFrame, words: int, percent: int)
 
     sets = staged(texts.select("text", "cluster").mapInPandas(shingle, "cluster long, a long, n long, keys binary"),
                   "near_sets")
-    share = F.greatest(F.sum("n") / BLOCK, F.count("*") / BLOCK_SETS)
-    sizes = sets.groupBy("cluster").agg(F.ceil(share).cast("int").alias("blocks"), share.alias("share"))
-    sets = sets.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int"))
-    packed = F.col("share") < 1 / 16
-    met = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    sets = (sets.withColumn("other", met)
-            .withColumn("home", F.when(packed, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.col("cluster")))
-            .withColumn("low", F.when(packed, -1).otherwise(F.least("block", "other")))
+    blocks = _size_blocks(sets, percent)
+    spread = F.shiftrightunsigned(F.xxhash64("a"), 11) / F.lit(float(1 << 53))
+    sets = (sets.join(blocks, ["cluster", "n"])
+            .withColumn("block", F.when(F.col("packed"), 0).otherwise(F.floor(F.col("before") + spread * F.col("share"))).cast("int"))
+            .withColumn("other", F.explode(F.sequence("first", "last"))))
+    sets = (sets.withColumn("home", F.when(F.col("packed"), F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.col("cluster")))
+            .withColumn("low", F.when(F.col("packed"), -1).otherwise(F.least("block", "other")))
             .withColumn("high", F.greatest("block", "other")))
 
     def compare(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
