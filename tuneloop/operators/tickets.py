@@ -16,9 +16,6 @@ from tuneloop.session import checkpointed
 TICKET_COLUMNS = ["ticket_id", "department_id", "user_id", "status", "priority",
                   "created_at", "updated_at", "title", "body"]
 
-# A set of picked keys is broadcast only below this many rows; a larger cap
-# falls back to a shuffled join.
-
 
 def current_tickets(tickets: DataFrame) -> DataFrame:
     """Latest version of every ticket: per ticket_id the row with the greatest updated_at.
