@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from sys import getsizeof
 
 import numpy as np
+import tokenizers
 from tokenizers import Tokenizer
 
 # White space as the tokenizer's split pattern has it.
@@ -60,7 +60,13 @@ class PieceEncoder:
         return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.uint32) for p in pieces]
 
 
-@lru_cache(maxsize=1)
 def worker_encoder(tokenizer: str) -> PieceEncoder:
-    """The encoder of this Python worker, which keeps what it knows from one task to the next."""
-    return PieceEncoder(tokenizer)
+    """The encoder of this Python worker, which keeps what it knows from one task to the next.
+
+    It is held by the tokenizers module, because this package may reach a task by value, without its state.
+    """
+    held = vars(tokenizers).setdefault("_worker_encoders", {})
+    if tokenizer not in held:
+        held.clear()
+        held[tokenizer] = PieceEncoder(tokenizer)
+    return held[tokenizer]
