@@ -1,8 +1,8 @@
 """Shards of near-equal bytes by sampled splitters.
 
-Records are ordered by a hash of their text, then of their id, so equal texts
-lie side by side and any heavy text can still be cut between its copies. A
-sample of keys, drawn in proportion to size, gives quantile boundaries;
+Records are ordered by a hash of their text, so equal texts share a key and stay
+in one shard. Only the copies of a text that no shard has room for are keyed one
+by one. A sample of keys, drawn in proportion to size, gives quantile boundaries;
 records are range-partitioned by them, ranges that turn out overfull are cut
 again from their own sample, and the ranges are dealt to the shards.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tuneloop.llm.common import read_table, running_total, staged
 
 KEYS_PER_RANGE = 8
+LARGE = 16  # texts whose copies fill less than this part of a shard always stay together
 
 
 def _sample_quantiles(rows: DataFrame, total: int, ranges: int) -> list[float]:
@@ -45,24 +46,45 @@ def _ranged(rows: DataFrame, cuts: list[float]) -> DataFrame:
         "_range", F.col("_range").cast("long"))
 
 
+def _too_large(rows: DataFrame, total: int, shards: int) -> list[float]:
+    """Keys of texts whose copies no shard has room for when the largest are placed first.
+
+    At most ``LARGE * shards`` texts are large enough to reach the driver.
+    """
+    sums = rows.groupBy("key").agg(F.sum("size").alias("size")).filter(F.col("size") * LARGE * shards > total).collect()
+    loads, apart = [0] * shards, []
+    for r in sorted(sums, key=lambda r: (-r["size"], r["key"])):
+        if (loads[0] + r["size"]) * shards > total:
+            apart.append(r["key"])
+        else:
+            heapq.heapreplace(loads, loads[0] + r["size"])
+    return apart
+
+
 def deal_shards(docs: DataFrame, shards: int = 8, overfull: float = 2.0, rounds: int = 4) -> DataFrame:
     """Assign each row of ``docs`` (doc_id, text) to a shard of near-equal bytes.
 
     Returns doc_id, size (UTF-8 bytes plus 1), text_crc32, shard and slot, the
     row's gapless place in its shard. The number of ranges follows the square root
-    of the row count, so both the boundaries and each range stay small.
+    of the row count, so the boundaries stay few, and a range with many more rows is
+    numbered in parts.
 
+    Equal texts share a shard unless their copies together are too large for one.
     A null text has size 1 and the checksum of an empty text; null and repeated
     ids and repeated rows are ordinary rows; an empty table gives an empty result;
     other columns are ignored. A single document is never cut.
     """
     text = F.coalesce(docs["text"], F.lit(""))
-    key = F.shiftrightunsigned(F.xxhash64(text), 32) * (1 << 21) + F.shiftrightunsigned(F.xxhash64(docs["doc_id"]), 43)
+    key = F.shiftrightunsigned(F.xxhash64(text), 32) * (1 << 21)
     rows = staged(docs.select(F.monotonically_increasing_id().alias("row_id"), docs["doc_id"],
                               (F.octet_length(text) + 1).cast("long").alias("size"),
                               F.crc32(text.cast("binary")).alias("text_crc32"), key.cast("double").alias("key")),
                   "shard_rows")
     n, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    apart = _too_large(rows, total, shards)
+    if apart:
+        rows = rows.withColumn("key", F.when(F.col("key").isin(apart), F.col("key") + F.shiftrightunsigned(F.xxhash64("row_id"), 43))
+                               .otherwise(F.col("key")))
     ranges = max(128 * shards, math.isqrt(n))
     cuts = _sample_quantiles(rows, total, ranges) if n else []
     for _ in range(rounds):
@@ -83,11 +105,11 @@ def deal_shards(docs: DataFrame, shards: int = 8, overfull: float = 2.0, rounds:
     loads, where = [(0, s, 0) for s in range(shards)], []
     for r in sorted(sums, key=lambda r: (-r["size"], r["_range"])):
         load, shard, count = heapq.heappop(loads)
-        where.append((r["_range"], shard, count))
+        where.append((r["_range"], shard, count, 1 + r["n"] // math.isqrt(n)))
         heapq.heappush(loads, (load + r["size"], shard, count + r["n"]))
-    homes = docs.sparkSession.createDataFrame(where, "_range long, shard int, _first long")
-    placed = placed.join(homes, "_range")
-    slots = running_total(placed, F.lit(1), "_place", ["_range"], "shard", ["key", "row_id"])
+    homes = docs.sparkSession.createDataFrame(where, "_range long, shard int, _first long, _parts long")
+    placed = placed.join(homes, "_range").withColumn("_part", F.pmod(F.xxhash64("row_id"), "_parts"))
+    slots = running_total(placed, F.lit(1), "_place", ["_range"], "_part", ["key", "row_id"])
     return slots.select("doc_id", "size", "text_crc32", "shard", (F.col("_first") + F.col("_place")).alias("slot"))
 
 
