@@ -45,6 +45,11 @@ def chunk_count(docs: DataFrame, text: str = "text", chunk_bytes: int = 16 << 20
     return max(shuffle_partitions(docs.sparkSession), math.ceil(total / chunk_bytes))
 
 
+def bucket_count(spark: SparkSession, chunks: int) -> int:
+    """Buckets for keys gathered from ``chunks`` chunks, each with the keys of about four, however many there are."""
+    return max(shuffle_partitions(spark), math.ceil(chunks / 4))
+
+
 def bucket_bits(rows: int) -> int:
     """Bits of a hash that split ``rows`` rows into about as many buckets as each bucket has rows."""
     return max(6, math.ceil(math.log2(max(rows, 1)) / 2))

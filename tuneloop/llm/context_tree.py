@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneloop.llm.common import chunk_count, read_table, shuffle_partitions, staged
+from tuneloop.llm.common import bucket_count, chunk_count, read_table, staged
 from tuneloop.llm.keys import KeyTable, SpanKeys, merge_counts, pack_sorted, unpack_sorted
 from tuneloop.llm.language import held_out_id
 
@@ -219,7 +219,7 @@ class ContextTreeModel:
     def __init__(self, corpus: DataFrame):
         """Learn from the whole texts of ``corpus`` (text); a null text is read as an empty one."""
         spark = corpus.sparkSession
-        self.buckets = buckets = shuffle_partitions(spark)
+        self.buckets = buckets = bucket_count(spark, chunk_count(corpus))
         self.counts = staged(count_corpus(corpus, buckets), "context_tree_counts")
         self.documents = corpus.count()
 
