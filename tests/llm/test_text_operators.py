@@ -19,7 +19,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tuneloop.llm import context_tree, language, leaks, mixing, near, repeats, sharding, tokens, topk, toxicity
+from tuneloop.llm import common, context_tree, language, leaks, mixing, near, repeats, sharding, tokens, topk, toxicity
 from tuneloop.llm.blocks import pack_block, unpack_block
 from tuneloop.llm.pieces import PieceEncoder
 
@@ -194,6 +194,54 @@ def test_shards_are_even_and_gapless(docs, rows, none):
     assert sharding.deal_shards(none).count() == 0
 
 
+def test_equal_texts_share_a_shard_unless_too_large_for_one(spark):
+    draw = random.Random(5)
+    copies = {"small group ": 30, "large group ": 300, "a group that no shard has room for ": 900}
+    texts = [t * 3 for t, n in copies.items() for _ in range(n)] + [" ".join(draw.choices(VOCABULARY, k=9)) for _ in range(1000)]
+    table = spark.createDataFrame([(i % 50, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(6)
+    got = sharding.deal_shards(table, 4).collect()
+    loads, homes = Counter(), {}
+    for r in got:
+        loads[r.shard] += r["size"]
+        homes.setdefault(r.text_crc32, set()).add(r.shard)
+    assert [r.slot for r in sorted(got, key=lambda r: (r.shard, r.slot))] == [
+        i for s in range(4) for i in range(sum(r.shard == s for r in got))]
+    assert max(loads.values()) - min(loads.values()) < sum(loads.values()) / 200
+    split = zlib.crc32(b"a group that no shard has room for " * 3)
+    assert {c for c, shards in homes.items() if len(shards) > 1} == {split}
+
+
+def test_buckets_follow_the_number_of_chunks(spark, docs, monkeypatch):
+    """More chunks give more buckets, none with more keys than before, and the same results."""
+    results = lambda: (Counter((r.doc_id, r.n_bytes, bytes(r.kept)) for r in repeats.without_repeats(docs).collect()),
+                       {r.doc_id: round(r.score, 3) for r in context_tree.ContextTreeModel(docs).score(docs, ["doc_id"]).collect()})
+    few = results()
+    for module in (repeats, context_tree):
+        monkeypatch.setattr(module, "chunk_count", lambda _: 60)
+    assert results() == few
+    assert [common.bucket_count(spark, n) for n in (1, 60, 6000)] == [8, 15, 1500]
+    many = spark.createDataFrame([(" ".join(f"w{j}" for j in range(i, i + 100)),) for i in range(0, 9000, 100)], "text string")
+    largest = [max(len(r["keys"]) for r in context_tree.count_corpus(many, n).filter(f"bucket >= {n}").collect()) for n in (8, 32)]
+    assert largest[1] < largest[0] / 3
+
+
+@pytest.mark.parametrize("step,even", [(mixing.GOLDEN, True), (0.0, False)])
+def test_token_file_follows_the_mix(spark, tmp_path, monkeypatch, step, even):
+    """Every stretch of the file holds the sources near their target shares, thanks to the schedule's points."""
+    monkeypatch.setattr(mixing, "GOLDEN", step)
+    draw = random.Random(4)
+    made = [(i, " ".join(draw.choices(VOCABULARY, k=draw.randint(5, 15))), "aab"[i % 3]) for i in range(1500)]
+    table = spark.createDataFrame(made, "doc_id long, text string, source string").repartition(5)
+    mixing.mixed_documents(table, block_words=50).write.parquet(str(tmp_path / "mix"))
+    mix = spark.read.parquet(str(tmp_path / "mix"))
+    tokens.write_token_file(mix, tokens.default_tokenizer(), str(tmp_path / "ids"), order=tokens.stored_order(mix))
+    found = sorted(tokens.read_token_file(spark, str(tmp_path / "ids")).collect(), key=lambda r: r.start)
+    sources = np.array([made[r.doc_id][2] == "b" for r in found])
+    windows = np.convolve(sources, np.ones(200) / 200, "valid")
+    assert len(found) == mix.count() > 2000
+    assert (abs(windows - sources.mean()).max() < 0.08) == even
+
+
 def test_mix_meets_its_targets(docs, rows, none):
     got = mixing.taken_words(docs, block_words=64).collect()
     assert len(got) == len(rows) and all(r.taken <= 2 * r["size"] for r in got)

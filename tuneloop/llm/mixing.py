@@ -45,11 +45,11 @@ def cycle_weights(sources, pattern=(3, 1, 2)) -> dict:
 
 
 def mix_sources(docs: DataFrame, weigh=cycle_weights, share: float = 1.5, max_repeats: int = 2,
-                block_words: int = 16384, seed: int = 17) -> tuple[DataFrame, DataFrame]:
+                block_words: int = 16384, seed: int = 17, row_id: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Lay out the mix. Returns ``(sized, plan)``.
 
-    ``sized`` has a row for each row of ``docs`` (doc_id, text, source): row_id,
-    row_key (a hash of the row), doc_id, source, size (words), source_size and target. ``plan`` has a row for
+    ``sized`` has a row for each row of ``docs`` (doc_id, text, source): row_id (the values of
+    that column, else numbers given here), doc_id, source, size (words), source_size and target. ``plan`` has a row for
     each piece of a document that the mix takes: slot, row_id, epoch (0 for its
     first use), at (place in its block) and words. ``weigh`` maps the list of
     sources to their weights; the sources are a catalogue with one entry each
@@ -61,8 +61,8 @@ def mix_sources(docs: DataFrame, weigh=cycle_weights, share: float = 1.5, max_re
     """
     spark = docs.sparkSession
     order = F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"])
-    rows = staged(docs.select(F.monotonically_increasing_id().alias("row_id"), docs["doc_id"], docs["source"],
-                              F.xxhash64("doc_id", "source", "text").alias("row_key"),
+    name = docs[row_id] if row_id else F.monotonically_increasing_id()
+    rows = staged(docs.select(name.alias("row_id"), docs["doc_id"], docs["source"],
                               F.coalesce(F.regexp_count(docs["text"], F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                               order.alias("_order")), "mix_sizes")
     catalogue = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
@@ -90,7 +90,7 @@ def mix_sources(docs: DataFrame, weigh=cycle_weights, share: float = 1.5, max_re
                            (end - begin).alias("words"))
     plan = (pieces.join(slots, pieces["source"].eqNullSafe(slots["_source"]) & (pieces["block"] == slots["_rank"]))
             .select("slot", "row_id", "epoch", "at", "words"))
-    return sized.select("row_id", "row_key", "doc_id", "source", "size", "source_size", "target"), plan
+    return sized.select("row_id", "doc_id", "source", "size", "source_size", "target"), plan
 
 
 def _schedule(spark: SparkSession, targets: dict, block_words: int) -> DataFrame:
@@ -123,25 +123,30 @@ def _schedule(spark: SparkSession, targets: dict, block_words: int) -> DataFrame
 
 
 def taken_words(docs: DataFrame, **options) -> DataFrame:
-    """For each document: doc_id, size, source_size, target and ``taken``, the words the mix takes, repeats counted."""
+    """For each document: doc_id, size, source_size, target, taken and first_slot.
+
+    ``taken`` counts the words the mix takes, repeats included, and ``first_slot`` is the
+    place in the mix where it first takes any (null: nowhere).
+    """
     sized, plan = mix_sources(docs, **options)
-    taken = plan.groupBy("row_id").agg(F.sum("words").alias("taken"))
+    taken = plan.groupBy("row_id").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     return (sized.join(taken, "row_id", "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` as often as the mix uses them: a use counts when it takes at least half of the words.
+    """The rows of ``docs`` as often as the mix uses them, in the order of the mix.
 
+    A use counts when it takes at least half of the words, and stands where it begins.
+    Rows are sorted by range, so files written from the result hold the mix in order.
     Texts without words are never used. Columns stay as they are.
     """
-    sized, plan = mix_sources(docs, **options)
-    uses = plan.groupBy("row_id", "epoch").agg(F.sum("words").alias("words")).join(sized, "row_id")
-    uses = uses.filter("2 * words >= size").groupBy("row_key").agg(F.count("*").alias("_uses"), F.countDistinct("row_id").alias("_rows"))
-    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "source", "text"))
-    used = keyed.join(uses, keyed["_row_key"] == uses["row_key"])
-    times = F.explode(F.sequence(F.lit(1), F.ceil(F.col("_uses") / F.col("_rows"))))
-    return used.withColumn("_time", times).select(*[keyed[c] for c in docs.columns])
+    numbered = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "mix_documents")
+    sized, plan = mix_sources(numbered, row_id="_row", **options)
+    uses = (plan.groupBy("row_id", "epoch").agg(F.sum("words").alias("words"), F.min(F.struct("slot", "at")).alias("_place"))
+            .join(sized.select("row_id", "size"), "row_id").filter("2 * words >= size").select("row_id", "_place"))
+    used = numbered.join(uses, numbered["_row"] == uses["row_id"])
+    return used.repartitionByRange("_place").sortWithinPartitions("_place").select(*[numbered[c] for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Token-id files in patched frame-of-reference blocks.
 
-A file is a Parquet table of pages. A page holds whole documents in ascending
-id order: their ids, their token counts, the token ids packed in blocks of
+A file is a Parquet table of pages. A page holds whole documents in the
+order of the file: their ids, their token counts, the token ids packed in blocks of
 ``BLOCK`` values, and the byte position where each block starts, so any block
 can be read alone. A block stores its minimum, the offsets from it packed at a
 width that fits ``FIT`` of them, and the wider offsets in an exception list.
@@ -14,7 +14,8 @@ import os
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tuneloop.llm.blocks import pack_block, unpack_block
@@ -48,19 +49,35 @@ def _page(part: int, page: int, before: int, docs: list, ids: list) -> pd.DataFr
                          "doc_tokens": [[len(x) for x in ids]], "block_starts": [starts], "blocks": [b"".join(packed)]})
 
 
-def write_token_file(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 2) -> None:
+def stored_order(docs: DataFrame) -> list[Column]:
+    """Columns that sort a table read straight from Parquet files as those files hold it.
+
+    Rows of any other table are numbered as Spark has them.
+    """
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    try:
+        docs.select(*place)
+    except AnalysisException:
+        return [F.monotonically_increasing_id()]
+    return place
+
+
+def write_token_file(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 2,
+                     order: list[Column] | None = None) -> None:
     """Encode the whole texts of ``docs`` (doc_id, text) and write them to ``path`` in ascending id order.
 
     ``tokenizer_path`` is a byte-level tokenizer in the tokenizers library's JSON
     format, read on the driver. ``end_id`` ends every document; a null or empty text
     is that id alone. Null ids come first, repeated ids stay separate documents in
     order of their texts, other columns are ignored, and an empty table writes an
-    empty file.
+    empty file. ``order`` are columns to sort by in place of the ids.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
-    ordered = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-               .repartitionByRange(chunk_count(docs), "doc_id").sortWithinPartitions("doc_id", "text"))
+    order = order or [docs["doc_id"]]
+    keys = [f"_order{i}" for i in range(len(order))]
+    ordered = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *[o.alias(k) for o, k in zip(order, keys)])
+               .repartitionByRange(chunk_count(docs), *keys).sortWithinPartitions(*keys, "text").select("doc_id", "text"))
 
     def encode(batches):
         part, page, before, held, docs, ids = TaskContext.get().partitionId(), 0, 0, 0, [], []
