@@ -2,8 +2,8 @@
 
 Documents in no known language go, one document of each group of near duplicates
 stays, benchmark passages go, the sources are mixed to their target weights, and
-the mix is written as token ids. Each stage is written out before the next one
-reads it, so a stage that fails is run again on its own.
+the mix is written as token ids in its own order. Each stage is written out before
+the next one reads it, so lost executors cost at most the work of one stage.
 """
 
 from __future__ import annotations
@@ -32,8 +32,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Write the token file in the order of the mix, which is the order of the rows in their files."""
     path = new_path(spark, "token_file")
-    tokens.write_token_file(docs, tokens.default_tokenizer(), path)
+    tokens.write_token_file(docs, tokens.default_tokenizer(), path, order=tokens.stored_order(docs))
     return tokens.token_digests(spark, path)
 
 
