@@ -16,6 +16,7 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -242,6 +243,15 @@ def test_token_file_follows_the_mix(spark, tmp_path, monkeypatch, step, even):
     assert (abs(windows - sources.mean()).max() < 0.08) == even
 
 
+def test_row_ids_are_unique_for_stored_and_derived_tables(spark, docs, rows, tmp_path):
+    docs.write.parquet(str(tmp_path / "docs"))
+    stored = spark.read.parquet(str(tmp_path / "docs"))
+    twice = stored.withColumn("copy", F.explode(F.array(F.lit(1), F.lit(2))))
+    for table, n in ((stored, len(rows)), (twice, 2 * len(rows)), (docs, len(rows))):
+        assert mixing._with_row_ids(table).select("_row").distinct().count() == n
+    assert mixing._with_row_ids(stored).schema["_row"].dataType.typeName() == "struct"
+
+
 def test_mix_meets_its_targets(docs, rows, none):
     got = mixing.taken_words(docs, block_words=64).collect()
     assert len(got) == len(rows) and all(r.taken <= 2 * r["size"] for r in got)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,6 +135,22 @@ def taken_words(docs: DataFrame, **options) -> DataFrame:
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot"))
 
 
+def _with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, an id that each row keeps however often the table is read.
+
+    Rows read from Parquet files are known by their place there. Where that place is
+    missing or not unique, as after a join, a numbered copy of the table is written.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        named = docs.withColumn("_row", place)
+        if named.groupBy("_row").count().filter("count > 1").isEmpty():
+            return named
+    except AnalysisException:
+        pass  # not a table of files
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "mix_documents")
+
+
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` as often as the mix uses them, in the order of the mix.
 
@@ -141,7 +158,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     Rows are sorted by range, so files written from the result hold the mix in order.
     Texts without words are never used. Columns stay as they are.
     """
-    numbered = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "mix_documents")
+    numbered = _with_row_ids(docs)
     sized, plan = mix_sources(numbered, row_id="_row", **options)
     uses = (plan.groupBy("row_id", "epoch").agg(F.sum("words").alias("words"), F.min(F.struct("slot", "at")).alias("_place"))
             .join(sized.select("row_id", "size"), "row_id").filter("2 * words >= size").select("row_id", "_place"))
