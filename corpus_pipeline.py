@@ -3,7 +3,8 @@
 Documents in no known language go, one document of each group of near duplicates
 stays, benchmark passages go, the sources are mixed to their target weights, and
 the mix is written as token ids in its own order. Each stage is written out before
-the next one reads it, so lost executors cost at most the work of one stage.
+the next one reads it, so lost executors cost at most the work of one stage, and is
+deleted once the next one is written.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tuneloop.llm import language, leaks, mixing, near, tokens
-from tuneloop.llm.common import read_table, staged
+from tuneloop.llm.common import read_table, removable
 from tuneloop.session import new_path
 
 
@@ -49,7 +50,12 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the documents under ``root``; returns the digests of the token file."""
-    docs = read_table(spark, root, "documents")
+    docs, remove = read_table(spark, root, "documents"), None
     for name, stage in STAGES[:-1]:
-        docs = staged(stage(spark, docs, root), name.replace(" ", "_"))
-    return STAGES[-1][1](spark, docs, root)
+        docs, remove_next = removable(stage(spark, docs, root), name.replace(" ", "_"))
+        if remove:
+            remove()
+        remove = remove_next
+    digests = STAGES[-1][1](spark, docs, root)
+    remove()
+    return digests

@@ -23,6 +23,7 @@ import corpus_pipeline
 from tuneloop.llm import common, context_tree, language, leaks, mixing, near, repeats, sharding, tokens, topk, toxicity
 from tuneloop.llm.blocks import pack_block, unpack_block
 from tuneloop.llm.pieces import PieceEncoder
+from tuneloop.session import PACKAGE_DIR, shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, part string, label string, n_chars long"
 VOCABULARY = [a + b for a in "ba ko ri ste lum or".split() for b in "na tel mi gro sh".split()]
@@ -78,6 +79,19 @@ def test_near_duplicates_equal_all_pairs(docs, rows, none, width, percent):
     assert near.near_duplicates(none).count() == 0
 
 
+def test_only_texts_made_of_shared_shingles_are_compared(spark, monkeypatch):
+    """Texts chained by one passage each are left out; near copies stay, however the shingles are dealt."""
+    draw = random.Random(3)
+    words = [[f"w{draw.randrange(10 ** 9)}" for _ in range(60)] for _ in range(40)]
+    chained = [" ".join(a + b[:20]) for a, b in zip(words, words[1:])]
+    near_copies = [" ".join(words[-1][20:] + [x]) for x in ("one", "two")]
+    table = spark.createDataFrame([(t,) for t in chained + near_copies], "text string").repartition(3)
+    for held in (near.HELD, 100):
+        monkeypatch.setattr(near, "HELD", held)
+        found = {r.set_key for r in near.shared_sets(table, 5, 80).collect()}
+        assert found == {near.set_key(s) for s in near.shingle_sets(near_copies, 5)}
+
+
 def test_clusters_cut_into_blocks_by_size_lose_no_link(docs, monkeypatch):
     """Blocks of a few sets give the groups that whole clusters give."""
     groups = lambda: Counter(map(tuple, near.near_duplicates(docs, 3, 60).select("doc_id", "n_shingles", "component_id").collect()))
@@ -359,3 +373,5 @@ def test_pipeline_stages_keep_the_columns(spark, docs, none):
         assert stage(spark, docs, root).columns == docs.columns
         assert stage(spark, none, root).count() == 0
     assert corpus_pipeline.run(spark, root).filter("n_tokens > 0").count() > 100
+    left = [os.path.join(shared_dir(spark), PACKAGE_DIR, name.replace(" ", "_")) for name, _ in corpus_pipeline.STAGES[:-1]]
+    assert [os.listdir(path) for path in left] == [[]] * 4  # each stage's table goes once the next has been written

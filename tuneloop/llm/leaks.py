@@ -27,6 +27,7 @@ WINDOW = 8
 LITERALS = 4
 ENOUGH = 6
 FILTER_BITS = 24
+PIECE = 1 << 18
 UNITS = ("mm cm m km in inch inches ft foot feet yd yards mi mile miles mg g kg t lb lbs oz pounds ounces grams "
          "kilograms tons ml l liters litres gallons s sec seconds min minutes h hr hours days weeks months years "
          "dollars cents euros percent degrees meters metres kilometers kilometres mph kph watts volts").split()
@@ -159,7 +160,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         for batch in batches:
             texts = [t.encode() + b"\n" for t in batch.text]
             ends = np.cumsum([len(t) for t in texts])
-            cuts = np.unique(np.r_[0, np.searchsorted(ends, np.arange(1 << 20, ends[-1], 1 << 20)) + 1, len(texts)])
+            cuts = np.unique(np.r_[0, np.searchsorted(ends, np.arange(PIECE, ends[-1], PIECE)) + 1, len(texts)])
             for low, high in zip(cuts, cuts[1:]):
                 forms, start, words = template_windows(np.frombuffer(b"".join(texts[low:high]), np.uint8))
                 limits = np.searchsorted(start, ends[low:high] - (ends[low - 1] if low else 0))
