@@ -144,6 +144,19 @@ def test_strings_around_a_common_line_are_dealt_apart():
     assert np.bincount(string).max() == 300 and len(set(name.tolist())) == len(name)
 
 
+def test_only_shared_anchors_send_more_than_their_key():
+    draw = random.Random(4)
+    texts = [" ".join(f"w{draw.randrange(10 ** 9)}" for _ in range(60)) for _ in range(20)]
+    texts[7] = texts[7][:300] + texts[3][:150]
+    chunk = repeats.Chunk(pd.DataFrame({"order": range(20), "row_key": range(20), "_text": texts}), 50)
+    gram = (chunk.all["gram"][chunk.first] >> np.uint64(32)).astype(np.uint32)
+    cut = len(gram) // 3
+    found = repeats.shared_anchors(pd.DataFrame({"bucket": 0, "part": [0, 1], "grams": [gram[:cut].tobytes(), gram[cut:].tobytes()]}))
+    shared = np.concatenate([repeats.chosen(b, n) for b, n in zip(found.shared, (cut, len(gram) - cut))])
+    count = Counter(gram.tolist())
+    assert shared.tolist() == [count[g] > 1 for g in gram.tolist()] and 0 < shared.sum() < len(gram) / 20
+
+
 def test_context_tree_counts_and_probabilities(spark, docs, rows, none):
     model = context_tree.ContextTreeModel(docs)
     got = {r.doc_id: r for r in model.score(docs, ["doc_id"]).collect()}
