@@ -92,6 +92,21 @@ def test_only_texts_made_of_shared_shingles_are_compared(spark, monkeypatch):
         assert found == {near.set_key(s) for s in near.shingle_sets(near_copies, 5)}
 
 
+def test_texts_left_out_are_not_shuffled(spark, docs, tmp_path, monkeypatch):
+    """When the chosen rows are too many to broadcast, other texts go before the shuffle of the join."""
+    docs.write.parquet(str(tmp_path / "docs"))
+    plans, staged = {}, near.staged
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return staged(df, name)
+
+    monkeypatch.setattr(near, "staged", noted)
+    with common.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        near.near_duplicates(spark.read.parquet(str(tmp_path / "docs")))
+    assert "might_contain" in plans["near_texts"]
+
+
 def test_clusters_cut_into_blocks_by_size_lose_no_link(docs, monkeypatch):
     """Blocks of a few sets give the groups that whole clusters give."""
     groups = lambda: Counter(map(tuple, near.near_duplicates(docs, 3, 60).select("doc_id", "n_shingles", "component_id").collect()))
