@@ -210,6 +210,21 @@ def test_pieces_encode_like_the_tokenizer(text):
         assert encoder.encode([t])[0].tolist() == plain.encode(t, add_special_tokens=False).ids
 
 
+def test_pieces_are_found_again_by_their_keys_and_forgotten_in_time():
+    """A piece is encoded once; a full memory starts anew and changes no ids. White space of any kind holds pieces together."""
+    with open(tokens.default_tokenizer(), encoding="utf-8") as f:
+        content = f.read()
+    draw, plain = random.Random(6), Tokenizer.from_str(content)
+    texts = [" ".join(draw.choice(VOCABULARY) + draw.choice(["", ".", ",x", "\u00a0 ", "\u3000  y", "é", "“"]) for _ in range(80)) for _ in range(40)]
+    for limit, again in ((64 << 20, 0), (1 << 10, 1)):
+        encoder, learned = PieceEncoder(content, limit), []
+        learn = encoder._encode_new
+        encoder._encode_new = lambda new: learned.append(len(new)) or learn(new)
+        for _ in range(2):
+            assert [x.tolist() for x in encoder.encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+        assert len(learned) == 1 + again and len(encoder.place) * 4 <= max(limit, 1 << 10)
+
+
 def test_token_file_keeps_ids_in_order(spark, docs, rows, none, tmp_path):
     plain = Tokenizer.from_file(tokens.default_tokenizer())
     tokens.write_token_file(docs, tokens.default_tokenizer(), str(tmp_path / "a"))
